@@ -10,11 +10,9 @@ from ledgerframe.functions.uint256 import uint256_decimal, uint256_text
 from ledgerframe.functions.units import time_bucket
 from ledgerframe.operators.transfers import TRANSFER_SIGNATURE, transfer_logs
 
-_PAD = F.lit(bytes(12))
-
 
 def _bad_padding(topic: str):
-    return F.col(topic).isNotNull() & (F.substring(F.col(topic), 1, 12) != _PAD)
+    return F.col(topic).isNotNull() & (F.substring(F.col(topic), 1, 12) != F.lit(bytes(12)))
 
 
 def log_quality_report(logs: DataFrame) -> DataFrame:

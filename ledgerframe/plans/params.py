@@ -110,3 +110,15 @@ CASE WHEN {c} IS NULL OR octet_length({c}) = 0 THEN NULL
 def uint_sql(column: str) -> str:
     """Exact-decimal decoding of a binary column in DuckDB (NULL at 10^38 and up)."""
     return UINT_SQL.format(c=column)
+
+
+#: DuckDB expression of an unsigned word (up to 32 bytes) as a double.
+UINT_DOUBLE_SQL = """
+CASE WHEN {c} IS NULL OR octet_length({c}) = 0 THEN NULL
+     ELSE CAST(('0x' || substr(lpad(hex({c}), 64, '0'), 1, 32))::UHUGEINT AS DOUBLE) * 3.402823669209385e38
+        + CAST(('0x' || substr(lpad(hex({c}), 64, '0'), 33, 32))::UHUGEINT AS DOUBLE) END"""
+
+
+def uint_double_sql(column: str) -> str:
+    """Double decoding of a binary column of up to 32 bytes in DuckDB."""
+    return UINT_DOUBLE_SQL.format(c=column)

@@ -67,12 +67,18 @@ def dex_pair_daily_volume(trades: DataFrame) -> DataFrame:
                 F.count_distinct("trader").alias("n_traders")))
 
 
-def trade_sides(trades: DataFrame, token: bytes | None = None) -> DataFrame:
+def trade_identity() -> Column:
+    """A hash of every column of a trade row: equal exactly for exact copies."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in TRADE_COLUMNS])), 256)
+
+
+def trade_sides(trades: DataFrame, token: bytes | None = None, with_identity: bool = False) -> DataFrame:
     """Qualifying sides of distinct trades, one row per side.
 
     Columns: tx_hash, evt_index, block_time, side, token_address,
-    token_a_address, amount_raw, usd_amount.  With ``token`` only sides
-    holding that token are kept (a trade with it on both sides gives two).
+    token_a_address, amount_raw, usd_amount (and ``trade_id`` with
+    ``with_identity``).  With ``token`` only sides holding that token are
+    kept (a trade with it on both sides gives two).
     """
     pre = F.col("category") == F.lit("DEX")
     pre = pre & F.col("usd_amount").isNotNull()
@@ -86,8 +92,10 @@ def trade_sides(trades: DataFrame, token: bytes | None = None) -> DataFrame:
         F.struct(F.lit("b").alias("side"), _qualifies("b", token).alias("_ok"),
                  F.col("token_b_address").alias("token_address"), F.col("token_b_amount_raw").alias("amount_raw")),
     )
-    return (rows.select("tx_hash", "evt_index", "block_time", "token_a_address", "usd_amount", F.inline(sides))
-            .where(F.col("_ok")).drop("_ok"))
+    keep = ["tx_hash", "evt_index", "block_time", "token_a_address", "usd_amount"]
+    if with_identity:
+        keep.append(trade_identity().alias("trade_id"))
+    return rows.select(*keep, F.inline(sides)).where(F.col("_ok")).drop("_ok")
 
 
 def implied_price(decimals) -> Column:

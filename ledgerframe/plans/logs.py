@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.operators import logs as lg
+from ledgerframe.operators import tokens as tok
 from ledgerframe.operators import transfers as trf
 from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params, uint_double_sql, uint_sql
 from ledgerframe.sources.tables import read_table, scan_chain_table
@@ -55,6 +56,16 @@ def decoded_transfers(spark: SparkSession, root: str) -> DataFrame:
     return trf.decoded_transfers(_logs(spark, root))
 
 
+def transfers_with_token_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Every transfer of a listed token with its symbol, decimals and scaled amount."""
+    return tok.transfers_with_token_metadata(_logs(spark, root), read_table(spark, root, "tokens"))
+
+
+def daily_token_transfer_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily transfer count, volume, senders and recipients per listed token."""
+    return tok.daily_token_transfer_volume(_logs(spark, root), read_table(spark, root, "tokens"))
+
+
 def uint256_decode(spark: SparkSession, root: str) -> DataFrame:
     """Every transfer amount word as exact text, exact decimal and double."""
     return lg.uint256_decode(_logs(spark, root))
@@ -175,3 +186,28 @@ ev AS (SELECT DISTINCT contract_address, block_time, tx_hash, log_index FROM log
 SELECT contract_address, timezone('UTC', date_trunc('hour', block_time)) AS bucket, count(*) AS n_events
 FROM ev GROUP BY 1, 2
 """
+
+TRANSFERS_WITH_TOKEN_METADATA_SQL = f"""
+WITH ev AS (SELECT DISTINCT chain, tx_hash, log_index, contract_address, from_hex(right(hex(topic2), 40)) AS "from",
+                   from_hex(right(hex(topic3), 40)) AS "to", {_D} AS v
+            FROM logs WHERE topic1 = {SIG_SQL})
+SELECT chain, tx_hash, log_index, ev.contract_address, t.symbol, t.decimals, "from", "to",
+       v / pow(10, t.decimals) AS amount
+FROM ev JOIN tokens t ON ev.contract_address = t.contract_address
+"""
+
+DAILY_TOKEN_TRANSFER_VOLUME_SQL = f"""
+WITH tk AS (SELECT contract_address, symbol, decimals FROM (
+              SELECT *, row_number() OVER (PARTITION BY contract_address
+                                           ORDER BY symbol ASC NULLS LAST, decimals ASC NULLS LAST) AS r
+              FROM tokens) WHERE r = 1 AND decimals IS NOT NULL),
+ev AS (SELECT DISTINCT chain, tx_hash, log_index, contract_address,
+              CAST(timezone('UTC', block_time) AS DATE) AS day, from_hex(right(hex(topic2), 40)) AS s,
+              from_hex(right(hex(topic3), 40)) AS r, {_U} AS raw
+       FROM logs WHERE topic1 = {SIG_SQL})
+SELECT chain, ev.contract_address, day, tk.symbol, count(*) AS n_transfers,
+       CAST(CAST(coalesce(sum(raw), 0) AS VARCHAR) AS DOUBLE) / pow(10, tk.decimals) AS volume,
+       count(DISTINCT s) AS n_senders, count(DISTINCT r) AS n_recipients
+FROM ev JOIN tk ON ev.contract_address = tk.contract_address
+GROUP BY chain, ev.contract_address, day, tk.symbol, tk.decimals
+"""

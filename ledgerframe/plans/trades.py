@@ -116,7 +116,7 @@ SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, project, {_PAIR_SQL} AS
 FROM dt GROUP BY 1, 2, 3
 """
 
-# Side A and side B as two branches, the way the original query is written.
+# Side A and side B as two branches of a union.
 _TOKEN_SIDES_SQL = f"""
 {_DISTINCT_TRADES_SQL},
 sides AS (

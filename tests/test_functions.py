@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ledgerframe.functions import (
     address_from_prefixed,
@@ -95,9 +94,3 @@ def test_checksum_addresses(spark):
     df = spark.createDataFrame([(bytes.fromhex(s[2:]),) for s in samples] + [(None,), (b"\x01",)], schema)
     got = [r.c for r in df.select(checksum_address("a").alias("c")).collect()]
     assert got == samples + [None, None]
-
-
-def test_text_columns_stay_strings(spark):
-    schema = StructType([StructField("s", StringType())])
-    df = spark.createDataFrame([("x",)], schema)
-    assert df.select(F.col("s")).collect()[0].s == "x"

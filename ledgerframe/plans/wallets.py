@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators import prices as prc
 from ledgerframe.operators import wallets as wal
-from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params, uint_sql
+from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params, uint_double_sql, uint_sql
 from ledgerframe.sources.tables import read_table
 
 PRICE_LOOKBACK = "7 days"
@@ -254,3 +254,15 @@ SELECT chain, day, count(DISTINCT address) FILTER (WHERE f = 1) AS n_senders,
        count(DISTINCT address) FILTER (WHERE t = 1) AS n_receivers, count(DISTINCT address) AS n_active
 FROM a GROUP BY 1, 2
 """
+
+WALLET_LEDGER_SQL = f"""
+WITH {PARAMS_SQL}, {_LISTED_SQL}, {_LEGS_SQL},
+lt AS (SELECT legs.* FROM legs JOIN tk ON legs.token_address = tk.contract_address),
+wt AS (SELECT token_address FROM lt GROUP BY 1 ORDER BY count(*) DESC, token_address LIMIT 1)
+SELECT tx_hash, log_index, direction, tk.symbol, lt.token_address,
+       CASE WHEN direction = 'out' THEN -1 ELSE 1 END * {uint_double_sql("data")} / pow(10, tk.decimals) AS amount,
+       p.wallet AS address, timezone('UTC', block_time) AS block_time
+FROM lt JOIN tk ON lt.token_address = tk.contract_address, p
+WHERE lt.token_address = (SELECT token_address FROM wt)
+ORDER BY block_time DESC
+"""

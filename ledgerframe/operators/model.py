@@ -22,11 +22,16 @@ from ledgerframe.functions.codec import topic_address
 from ledgerframe.operators.transfers import transfer_logs
 
 FEATURES = ("log_emits", "transfer_in", "transfer_out", "tokens_touched", "tx_sent", "tx_received",
-            "tx_failed", "counterparties", "active_days")
+            "tx_failed", "counterparties", "active_days", "calls_received", "calls_made")
 
 
-def address_features(logs: DataFrame, transactions: DataFrame, chain: str) -> DataFrame:
-    """One row per address seen on the chain with its activity counts (log-scaled)."""
+def address_features(logs: DataFrame, transactions: DataFrame, chain: str,
+                     traces: DataFrame | None = None) -> DataFrame:
+    """One row per address seen on the chain with its activity counts (log-scaled).
+
+    With ``traces``, internal calls received and made are counted too
+    (only ``call`` traces, so the creation labels do not leak in).
+    """
     logs = logs.where(F.col("chain") == F.lit(chain))
     emits = logs.groupBy(F.col("contract_address").alias("address")).agg(F.count(F.lit(1)).alias("log_emits"))
     events = (transfer_logs(logs).select("tx_hash", "log_index", "contract_address",
@@ -46,6 +51,14 @@ def address_features(logs: DataFrame, transactions: DataFrame, chain: str) -> Da
     received = (txs.where(F.col("to").isNotNull())
                 .groupBy(F.col("to").alias("address")).agg(F.count(F.lit(1)).alias("tx_received")))
     joined = emits.join(moves, "address", "full").join(sent, "address", "full").join(received, "address", "full")
+    if traces is not None:
+        calls = traces.where((F.col("chain") == F.lit(chain)) & (F.col("type") == "call")).select("from", "to")
+        called = (calls.where(F.col("to").isNotNull()).groupBy(F.col("to").alias("address"))
+                  .agg(F.count(F.lit(1)).alias("calls_received")))
+        making = calls.groupBy(F.col("from").alias("address")).agg(F.count(F.lit(1)).alias("calls_made"))
+        joined = joined.join(called, "address", "full").join(making, "address", "full")
+    else:
+        joined = joined.withColumn("calls_received", F.lit(0)).withColumn("calls_made", F.lit(0))
     return joined.select("address", *[F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c)
                                       for c in FEATURES])
 

@@ -12,7 +12,8 @@ from ledgerframe.sources.tables import read_table
 def address_type_model(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every address of the chain, with its creation label and split."""
     p = default_params(spark, root)
+    traces = read_table(spark, root, "traces")
     features = model.address_features(read_table(spark, root, "logs"), read_table(spark, root, "transactions"),
-                                      p.chain)
-    labelled = model.creation_labels(features, read_table(spark, root, "traces"), p.chain)
+                                      p.chain, traces)
+    labelled = model.creation_labels(features, traces, p.chain)
     return model.fit_address_type_model(labelled)

@@ -94,3 +94,15 @@ def test_checksum_addresses(spark):
     df = spark.createDataFrame([(bytes.fromhex(s[2:]),) for s in samples] + [(None,), (b"\x01",)], schema)
     got = [r.c for r in df.select(checksum_address("a").alias("c")).collect()]
     assert got == samples + [None, None]
+
+
+def test_key_to_address_known_vector_and_seeded_accounts(spark):
+    from ledgerframe.operators.accounts import addresses_of, synthetic_accounts
+
+    # Private key 1 is a well-known test key; it must never hold funds.
+    assert addresses_of(["%064x" % 1]) == ["0x7E5F4552091A69125d5DfCb7b8C2659029395Bdf"]
+    first = synthetic_accounts(spark, n=7, seed=3).collect()
+    again = synthetic_accounts(spark, n=7, seed=3).collect()
+    assert first == again and len({r.private_key for r in first}) == 7
+    assert all(len(r.private_key) == 64 and r.public_address.startswith("0x") for r in first)
+    assert all(checksum_text(bytes.fromhex(r.public_address[2:])) == r.public_address for r in first)

@@ -29,11 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 256,
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64,
                    median_col: str = "median", count_col: str = "n") -> DataFrame:
     """Interpolated median (mean of the middle two for even counts) per group.
 
-    NULL values are ignored; groups with no value are absent.  Returns the
+    NULL values are ignored; groups with no value are absent.  The one or
+    two buckets ranked exactly hold about ``1/buckets`` of their group's
+    distinct values; raise ``buckets`` for groups so large that this
+    share would not fit one task.  Returns the
     key columns, ``median_col`` (double) and ``count_col`` (bigint).
     """
     keys = list(keys)

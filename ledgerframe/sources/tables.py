@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.session import prepare_session
 from ledgerframe.sources.schemas import CHAIN_TABLES, SCHEMAS
 
 
@@ -21,9 +22,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table under ``root`` with its declared schema."""
+    """Read one table under ``root`` with its declared schema.
+
+    Times in these tables are UTC and reports bucket them by UTC day, hour
+    and minute, so reading pins the session time zone to UTC.
+    """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}")
+    prepare_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

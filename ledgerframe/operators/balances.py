@@ -207,3 +207,24 @@ def transfer_counterparty_pairs(logs: DataFrame) -> DataFrame:
         F.min("block_time").alias("first_time"),
         F.max("block_time").alias("last_time"),
     )
+
+
+def holder_concentration(logs: DataFrame, n: int = 10) -> DataFrame:
+    """Share of each token's positively held supply that sits with its ``n`` largest holders.
+
+    Per (chain, contract_address): n_holders, supply_raw (sum of positive
+    balances, the zero address excluded), top_raw (sum of the ``n``
+    largest) and top_share.  The per-token ranking is a ``row_number``
+    filter, planned as a group limit before and after the shuffle, so a
+    token with millions of holders sends at most ``n`` rows per task.
+    """
+    held = (all_time_balances(logs, by_chain=True)
+            .where((F.col("balance_raw") > 0) & (F.col("address") != F.lit(ZERO_ADDRESS))))
+    totals = held.groupBy("chain", "contract_address").agg(
+        F.count(F.lit(1)).alias("n_holders"), F.sum("balance_raw").cast("decimal(38,0)").alias("supply_raw"))
+    w = Window.partitionBy("chain", "contract_address").orderBy(F.col("balance_raw").desc(), F.col("address"))
+    top = (held.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+           .groupBy("chain", "contract_address").agg(F.sum("balance_raw").cast("decimal(38,0)").alias("top_raw")))
+    return totals.join(top, ["chain", "contract_address"]).select(
+        "chain", "contract_address", "n_holders", "supply_raw", "top_raw",
+        (F.col("top_raw").cast("double") / F.col("supply_raw").cast("double")).alias("top_share"))

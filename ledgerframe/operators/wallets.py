@@ -252,3 +252,16 @@ def approx_daily_active_addresses(transactions: DataFrame, rsd: float = 0.005) -
     rows = (transactions.select("chain", F.to_date("block_time").alias("day"), F.explode(roles).alias("address"))
             .where(F.col("address").isNotNull()))
     return rows.groupBy("chain", "day").agg(F.approx_count_distinct("address", rsd).alias("approx_active"))
+
+
+def contract_gas_usage(transactions: DataFrame) -> DataFrame:
+    """Per chain and called address: transactions, failures, senders, gas and fees paid to call it."""
+    txs = distinct_transactions(transactions, "from", "to", "success", "gas_price", "gas_used").where(
+        F.col("to").isNotNull())
+    return txs.groupBy("chain", "to").agg(
+        F.count(F.lit(1)).alias("n_tx"),
+        F.count(F.when(~F.col("success"), F.lit(1))).alias("n_failed"),
+        F.count_distinct("from").alias("n_senders"),
+        F.sum("gas_used").alias("gas_used"),
+        F.sum(fee_native()).alias("total_fee"),
+    )

@@ -97,6 +97,11 @@ def wallet_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return wal.wallet_activity_summary(read_table(spark, root, "transactions"))
 
 
+def contract_gas_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, failures, senders, gas and fees per called address on every chain."""
+    return wal.contract_gas_usage(read_table(spark, root, "transactions"))
+
+
 def daily_gas_spend(spark: SparkSession, root: str) -> DataFrame:
     """Daily transactions, failures, fees and median gas price per chain."""
     return wal.daily_gas_spend(read_table(spark, root, "transactions"))
@@ -266,3 +271,11 @@ FROM lt JOIN tk ON lt.token_address = tk.contract_address, p
 WHERE lt.token_address = (SELECT token_address FROM wt)
 ORDER BY block_time DESC
 """
+
+CONTRACT_GAS_USAGE_SQL = f"""
+WITH {_DISTINCT_TX_SQL}
+SELECT chain, "to", count(*) AS n_tx, count(*) FILTER (WHERE NOT success) AS n_failed,
+       count(DISTINCT "from") AS n_senders, sum(gas_used) AS gas_used,
+       sum(CAST(CAST(CAST(gas_price AS HUGEINT) * gas_used AS VARCHAR) AS DOUBLE) / 1e18) AS total_fee
+FROM tx WHERE "to" IS NOT NULL GROUP BY 1, 2
+"""

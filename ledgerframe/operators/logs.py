@@ -72,12 +72,17 @@ def time_bucket_counts(logs: DataFrame, chain: str, unit: str = "hour") -> DataF
             .groupBy("contract_address", "bucket").agg(F.count(F.lit(1)).alias("n_events")))
 
 
-def approx_holder_counts(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct recipients per chain, token and day."""
+def approx_holder_counts(logs: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct recipients per chain, token and day.
+
+    DataSketches HLL sketches (exact while a group is small, about 0.8%
+    relative standard error at ``lg_config_k=14``), built per task and
+    merged after the shuffle.
+    """
     rows = transfer_logs(logs).where(F.col("topic3").isNotNull()).select(
         "chain", "contract_address", F.to_date("block_time").alias("day"), topic_address("topic3").alias("r"))
-    return rows.groupBy("chain", "contract_address", "day").agg(
-        F.approx_count_distinct("r", rsd).alias("approx_recipients"))
+    sketches = rows.groupBy("chain", "contract_address", "day").agg(F.hll_sketch_agg("r", lg_config_k).alias("_s"))
+    return sketches.select("chain", "contract_address", "day", F.hll_sketch_estimate("_s").alias("approx_recipients"))
 
 
 def uint256_decode(logs: DataFrame) -> DataFrame:

@@ -246,12 +246,19 @@ def daily_active_addresses(transactions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_addresses(transactions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of active addresses per chain and day."""
+def approx_daily_active_addresses(transactions: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of active addresses per chain and day.
+
+    Uses Spark's DataSketches HLL aggregate: its sketch is compact and
+    mergeable (partial sketches per task, merged after the shuffle), it
+    counts exactly while a group is small, and ``lg_config_k=16`` gives a
+    relative standard error of about 0.4%.
+    """
     roles = F.array(F.col("from"), F.col("to"))
     rows = (transactions.select("chain", F.to_date("block_time").alias("day"), F.explode(roles).alias("address"))
             .where(F.col("address").isNotNull()))
-    return rows.groupBy("chain", "day").agg(F.approx_count_distinct("address", rsd).alias("approx_active"))
+    sketches = rows.groupBy("chain", "day").agg(F.hll_sketch_agg("address", lg_config_k).alias("_s"))
+    return sketches.select("chain", "day", F.hll_sketch_estimate("_s").alias("approx_active"))
 
 
 def contract_gas_usage(transactions: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY contract_address
                   count(*) OVER (PARTITION BY contract_address) AS n_listings
            FROM tokens)
 SELECT contract_address, symbol,
-       CASE WHEN trim(symbol) = '' THEN NULL ELSE upper(trim(symbol)) END AS symbol_norm,
+       CASE WHEN trim(symbol) = '' THEN NULL ELSE upper(replace(trim(symbol), 'ß', 'SS')) END AS symbol_norm,
        decimals, n_listings
 FROM r WHERE k = 1
 """

@@ -18,7 +18,7 @@ derivations in SQL for cross-checking with another engine.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,46 @@ from ledgerframe.sources.tables import read_table
 DEFAULT_CHAIN = "ethereum"
 
 
-@dataclass(frozen=True)
 class ReportParams:
-    chain: str
-    as_of: dt.datetime
-    token: bytes
-    wallet: bytes
-    trade_token: bytes
-    contract: bytes
+    """Default parameters of one table folder, each derived on first use.
+
+    Every value costs one column-pruned aggregate over one table, run only
+    when a report needs it and then cached, so a token report never pays
+    for the wallet or the trade token.  Production callers with known
+    parameters should call the operators directly instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, chain: str = DEFAULT_CHAIN):
+        self._spark = spark
+        self._root = root
+        self.chain = chain
+
+    def _table(self, name: str):
+        return read_table(self._spark, self._root, name)
+
+    @cached_property
+    def as_of(self) -> dt.datetime:
+        last_day = self._table("logs").agg(F.max("block_date")).first()[0]
+        return dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+
+    @cached_property
+    def token(self) -> bytes:
+        logs = self._table("logs")
+        return _top(logs.where((F.col("chain") == self.chain) & (F.col("topic1") == F.lit(TRANSFER_SIGNATURE))),
+                    "contract_address")
+
+    @cached_property
+    def wallet(self) -> bytes:
+        return _top(self._table("transactions").where(F.col("chain") == self.chain), "from")
+
+    @cached_property
+    def trade_token(self) -> bytes:
+        trades = self._table("trades").where(F.col("category") == "DEX")
+        return _top(trades.select(F.explode(F.array("token_a_address", "token_b_address")).alias("t")), "t")
+
+    @cached_property
+    def contract(self) -> bytes:
+        return _top(self._table("contracts"), "address")
 
     @property
     def as_of_text(self) -> str:
@@ -50,30 +82,18 @@ class ReportParams:
 _CACHE: dict[tuple[int, str], ReportParams] = {}
 
 
-def _top(df, col: str):
+def _top(df, col: str) -> bytes:
     row = (df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col(col).asc()).limit(1).first())
     return bytes(row[0]) if row is not None else bytes(20)
 
 
 def default_params(spark: SparkSession, root: str, chain: str = DEFAULT_CHAIN) -> ReportParams:
-    """Derive (and cache per session and folder) the default report parameters."""
+    """The (cached) default report parameters of a table folder."""
     key = (id(spark), f"{root}|{chain}")
-    if key in _CACHE:
-        return _CACHE[key]
-    logs = read_table(spark, root, "logs")
-    last_day = logs.agg(F.max("block_date")).first()[0]
-    as_of = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    token = _top(logs.where((F.col("chain") == chain) & (F.col("topic1") == F.lit(TRANSFER_SIGNATURE))),
-                 "contract_address")
-    wallet = _top(read_table(spark, root, "transactions").where(F.col("chain") == chain), "from")
-    trades = read_table(spark, root, "trades").where(F.col("category") == "DEX")
-    sides = trades.select(F.explode(F.array("token_a_address", "token_b_address")).alias("t"))
-    trade_token = _top(sides, "t")
-    contract = _top(read_table(spark, root, "contracts"), "address")
-    params = ReportParams(chain, as_of, token, wallet, trade_token, contract)
-    _CACHE[key] = params
-    return params
+    if key not in _CACHE:
+        _CACHE[key] = ReportParams(spark, root, chain)
+    return _CACHE[key]
 
 
 #: The same defaults as one SQL row ``p`` (DuckDB dialect), for cross-checks.

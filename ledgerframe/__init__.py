@@ -21,4 +21,12 @@ Layout:
   hourly trade-price median.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The pandas UDFs defined in this package are shipped to Python workers by
+# value, so executors need not have the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -10,11 +10,13 @@ no-op, which is what makes re-runs and restarts safe.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -35,6 +37,7 @@ BALANCE_SCHEMA = StructType([
     StructField("address", BinaryType()), StructField("balance_raw", DecimalType(38, 0)),
     StructField("last_block_time", TimestampType()),
 ])
+STAGED_SCHEMA = StructType(BALANCE_SCHEMA.fields + [StructField("block_date", DateType())])
 REGISTRY_COLUMNS = ("chain", "address", "namespace", "name", "base", "dynamic", "created_at", "updated_at",
                     "abi", "code")
 REGISTRY_SCHEMA = StructType([CONTRACTS[c] for c in REGISTRY_COLUMNS])
@@ -62,43 +65,62 @@ def daily_balance_changes(logs: DataFrame, day) -> DataFrame:
         F.max("block_time").alias("last_block_time"))
 
 
-def merge_balance_changes(table: VersionedTable, changes: DataFrame, tag: str) -> bool:
-    """Fold one batch of changes into the balance table; False if ``tag`` was merged before."""
+def merge_balance_changes(table: VersionedTable, changes: DataFrame, tag: str | Sequence[str]) -> bool:
+    """Fold one batch of changes into the balance table as one committed version.
+
+    ``tag`` names what the batch holds (one tag, or one per day folded in).
+    Returns False, merging nothing, when every tag was merged before.
+    """
+    tags = [tag] if isinstance(tag, str) else list(tag)
     current_tags = table.tags()
-    if tag in current_tags:
+    if set(tags) <= set(current_tags):
         return False
     merged = (table.read().unionByName(changes.select(*BALANCE_SCHEMA.names))
               .groupBy(*BALANCE_KEY).agg(F.sum("balance_raw").cast("decimal(38,0)").alias("balance_raw"),
                                          F.max("last_block_time").alias("last_block_time")))
-    table.commit(merged, current_tags + [tag])
+    table.commit(merged, current_tags + tags)
     return True
 
 
-def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
+def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str,
+                          days_per_commit: int = 31) -> DataFrame:
     """Merge every day of transfers, in order, into the balance table at ``path``.
 
-    The per-day net changes of all days are computed in one pass over the
-    logs and written once to a staging folder beside the table (cutting
-    the lineage); each day is then merged and committed on its own.  Days
-    already merged are skipped, so a stopped run resumes at the next day
-    and a repeated run changes nothing.  Returns the final table.
+    Only logs of days not merged yet are read (``block_date NOT IN`` the
+    merged days, which prunes whole partitions of a day-partitioned
+    table), so a daily run costs one day of logs plus one rewrite of the
+    table.  Their per-day net changes are computed in one pass and written
+    once to a staging folder beside the table (cutting the lineage).  The
+    pending days are then merged in date order, up to ``days_per_commit``
+    consecutive days per committed version, each version recording every
+    day it holds.  A backfill of years of history therefore rewrites the
+    table once a month rather than once a day; ``days_per_commit=1``
+    commits each day on its own.  Days already merged are skipped, so a
+    stopped run resumes at the first day not committed and a repeated run
+    changes nothing.  Returns the final table.
     """
+    if days_per_commit < 1:
+        raise ValueError("days_per_commit must be at least 1")
     table = VersionedTable(spark, path, BALANCE_SCHEMA)
     done = set(table.tags())
-    events = valid_transfer_events(logs, keep=("chain", "contract_address", "block_time", "block_date"))
+    done_days = sorted(t[len("day:"):] for t in done if t.startswith("day:"))
+    pending_logs = logs
+    if done_days:
+        pending_logs = logs.where(~F.col("block_date").isin([F.lit(d).cast("date") for d in done_days]))
+    events = valid_transfer_events(pending_logs, keep=("chain", "contract_address", "block_time", "block_date"))
     legs = transfer_legs(events, keep=("chain", "contract_address", "block_time", "block_date"))
     per_day = legs.groupBy(*BALANCE_KEY, "block_date").agg(
         F.sum("delta").cast("decimal(38,0)").alias("balance_raw"),
         F.max("block_time").alias("last_block_time"))
     staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
     per_day.write.partitionBy("block_date").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
     days = [r[0] for r in staged.select("block_date").distinct().orderBy("block_date").collect()]
-    for day in days:
-        tag = f"day:{day.isoformat()}"
-        if tag not in done:
-            merge_balance_changes(table, staged.where(F.col("block_date") == F.lit(day)), tag)
-            done.add(tag)
+    pending = [d for d in days if f"day:{d.isoformat()}" not in done]
+    for i in range(0, len(pending), days_per_commit):
+        group = pending[i:i + days_per_commit]
+        changes = staged.where(F.col("block_date").isin([F.lit(d) for d in group]))
+        merge_balance_changes(table, changes, [f"day:{d.isoformat()}" for d in group])
     return table.read()
 
 

@@ -251,6 +251,18 @@ def test_balance_upsert_resumes_and_is_idempotent(spark, logs, tmp_path):
     assert got[A] == 130 * E18 and got[D] == -150 * E18 and got[B] == 0
 
 
+def test_balance_upsert_groups_days_per_commit(spark, logs, tmp_path):
+    daily = upserts.upsert_daily_balances(spark, logs, str(tmp_path / "daily"), days_per_commit=1)
+    grouped_path = str(tmp_path / "grouped")
+    grouped = upserts.upsert_daily_balances(spark, logs, grouped_path, days_per_commit=2)
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, grouped.collect()))
+    table = VersionedTable(spark, grouped_path, upserts.BALANCE_SCHEMA)
+    days = sorted({dt.date.fromisoformat(day) for day, *_, sig in TRANSFERS if sig == TRANSFER_SIGNATURE})
+    number, _, tags = table.latest()
+    assert number == (len(days) + 1) // 2
+    assert tags == sorted(f"day:{d.isoformat()}" for d in days)
+
+
 def test_registry_merge_is_order_independent(spark, tmp_path):
     from ledgerframe.sources.schemas import CONTRACTS
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)

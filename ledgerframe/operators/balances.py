@@ -27,6 +27,7 @@ from ledgerframe.operators.transfers import (
     transfer_legs,
     transfer_logs,
 )
+from ledgerframe.session import shared_dir
 
 
 def _window_transfers(logs: DataFrame, chain: str | None, token: bytes | None, as_of,
@@ -217,9 +218,14 @@ def holder_concentration(logs: DataFrame, n: int = 10) -> DataFrame:
     largest) and top_share.  The per-token ranking is a ``row_number``
     filter, planned as a group limit before and after the shuffle, so a
     token with millions of holders sends at most ``n`` rows per task.
+    The positive balances feed both the totals and the ranking, so they
+    are checkpointed to the shared folder: the logs are scanned and
+    shuffled once, and both branches read the much smaller balances.
     """
+    shared_dir(logs.sparkSession)
     held = (all_time_balances(logs, by_chain=True)
-            .where((F.col("balance_raw") > 0) & (F.col("address") != F.lit(ZERO_ADDRESS))))
+            .where((F.col("balance_raw") > 0) & (F.col("address") != F.lit(ZERO_ADDRESS)))
+            .checkpoint())
     totals = held.groupBy("chain", "contract_address").agg(
         F.count(F.lit(1)).alias("n_holders"), F.sum("balance_raw").cast("decimal(38,0)").alias("supply_raw"))
     w = Window.partitionBy("chain", "contract_address").orderBy(F.col("balance_raw").desc(), F.col("address"))

@@ -52,10 +52,11 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int
     counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
                .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
                .checkpoint())
-    qs = [i / buckets for i in range(1, buckets)]
+    # The cut-point fractions as one SQL array literal (one parse, not one call per fraction).
+    fractions = ", ".join(repr(i / buckets) for i in range(1, buckets))
     sketch = counted.groupBy(*keys).agg(
         F.sum("_c").alias("_n"),
-        F.percentile_approx("_v", qs, 8 * buckets).alias("_cuts"),
+        F.expr(f"percentile_approx(_v, array({fractions}), {8 * buckets})").alias("_cuts"),
     ).checkpoint()
 
     # Bucket b holds the values v with cuts[b-1] < v <= cuts[b].
@@ -65,11 +66,12 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, buckets: int
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
     per_bucket = per_bucket.join(sketch, keys).withColumn("_end_b", F.col("_off") + F.col("_bc"))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.floor(F.col("_n") / 2)
+    # The 0-based ranks of the middle value(s): equal for odd counts.
+    lo = "floor((_n - 1) / 2)"
+    hi = "floor(_n / 2)"
 
-    def _covers(rank, start, end):
-        return (rank >= F.col(start)) & (rank < F.col(end))
+    def _covers(rank: str, start: str, end: str):
+        return F.expr(f"{rank} >= {start} AND {rank} < {end}")
 
     targets = per_bucket.where(_covers(lo, "_off", "_end_b") | _covers(hi, "_off", "_end_b")).select(
         *[F.col(k).alias(f"_t_{k}") for k in keys], "_b", "_off", "_n",

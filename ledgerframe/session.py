@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Medians, graph rounds and the concentration report checkpoint intermediate
+    # tables; remove those files once the session no longer references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

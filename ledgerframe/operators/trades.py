@@ -13,7 +13,7 @@ B side with ``inline`` instead of scanning the table once per side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import bytea_text
@@ -67,6 +67,25 @@ def dex_pair_daily_volume(trades: DataFrame) -> DataFrame:
                 F.count_distinct("trader").alias("n_traders")))
 
 
+def top_traders(trades: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` traders with the most USD volume in each exchange project.
+
+    Over distinct trades of both categories: n_trades, usd_volume (sum of
+    non-null usd_amount, 0 when all are null) and rank (1 the largest;
+    ties by trader bytes ascending).  The per-trader sums are partial
+    aggregates, and the ``row_number`` filter is planned as a group limit
+    on both sides of the shuffle, so a project with millions of traders
+    sends at most ``n`` rows per task.
+    """
+    rows = trades.select(*TRADE_COLUMNS).distinct()
+    per_trader = rows.groupBy("project", "trader").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.coalesce(F.sum("usd_amount"), F.lit(0.0)).alias("usd_volume"))
+    w = Window.partitionBy("project").orderBy(F.col("usd_volume").desc(), F.col("trader").asc())
+    ranked = per_trader.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("project", F.col("rank").cast("int").alias("rank"), "trader", "n_trades", "usd_volume")
+
+
 def trade_identity() -> Column:
     """A hash of every column of a trade row: equal exactly for exact copies."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in TRADE_COLUMNS])), 256)

@@ -17,6 +17,7 @@ from ledgerframe.sources.tables import read_table
 DECIMALS = 18
 DEVIATION_THRESHOLD = 0.1
 OUTLIER_FACTOR = 10.0
+TOP_TRADERS = 10
 
 
 def _trades(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +40,11 @@ def dex_pair_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return trd.dex_pair_daily_volume(_trades(spark, root))
 
 
+def top_dex_traders(spark: SparkSession, root: str) -> DataFrame:
+    """Ten traders with the most USD volume per exchange project."""
+    return trd.top_traders(_trades(spark, root), TOP_TRADERS)
+
+
 def trade_usd_prices(spark: SparkSession, root: str) -> DataFrame:
     """USD prices of the busiest trade token implied by each qualifying side."""
     p = default_params(spark, root)
@@ -116,6 +122,17 @@ SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, project, {_PAIR_SQL} AS
 FROM dt GROUP BY 1, 2, 3
 """
 
+TOP_DEX_TRADERS_SQL = f"""
+WITH {_DISTINCT_TRADES_SQL},
+per_trader AS (
+  SELECT project, trader, count(*) AS n_trades, coalesce(sum(usd_amount), 0) AS usd_volume
+  FROM dt GROUP BY project, trader),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY project ORDER BY usd_volume DESC, trader ASC) AS rank
+  FROM per_trader)
+SELECT project, CAST(rank AS INTEGER) AS rank, trader, n_trades, usd_volume FROM ranked WHERE rank <= 10
+"""
+
 # Side A and side B as two branches of a union.
 _TOKEN_SIDES_SQL = f"""
 {_DISTINCT_TRADES_SQL},

@@ -219,6 +219,23 @@ def test_labels_sorted_distinct_and_empty(spark):
     assert only == {A: ["b"], B: []}
 
 
+def test_top_traders_ranks_per_project_with_ties_and_copies(spark):
+    base = dt.datetime(2024, 5, 1, 10, 15)
+
+    def trade(i, project, trader, usd):
+        return (_tx(150 + i), i, base, base.date(), project, "DEX", trader, T, X, None, None,
+                Decimal(1), Decimal(1), usd)
+
+    rows = [trade(0, "p1", A, 5.0), trade(0, "p1", A, 5.0),  # an exact copy counts once
+            trade(1, "p1", B, 2.0), trade(2, "p1", B, 3.0),  # B ties A at 5.0; A has the smaller bytes
+            trade(3, "p1", C, None),                         # no USD amount: volume 0
+            trade(4, "p2", D, 1.0), trade(5, "p2", C, 7.0)]
+    df = spark.createDataFrame(rows, TRADES)
+    got = [(r.project, r["rank"], r.trader, r.n_trades, r.usd_volume)
+           for r in trades.top_traders(df, n=2).orderBy("project", "rank").collect()]
+    assert got == [("p1", 1, A, 1, 5.0), ("p1", 2, B, 2, 5.0), ("p2", 1, C, 1, 7.0), ("p2", 2, D, 1, 1.0)]
+
+
 def test_grouped_median_matches_numpy_under_skew(spark):
     rng = random.Random(3)
     rows = []

@@ -29,7 +29,7 @@ from ledgerframe.operators.balances import valid_transfer_events
 from ledgerframe.operators.identity import label_rows, latest_registry_rows, reduce_labels
 from ledgerframe.operators.transfers import transfer_legs
 from ledgerframe.sources.schemas import CONTRACTS
-from ledgerframe.sources.storage import VersionedTable
+from ledgerframe.sources.storage import VersionedTable, remove_own_folder
 
 BALANCE_KEY = ("chain", "contract_address", "address")
 BALANCE_SCHEMA = StructType([
@@ -121,6 +121,8 @@ def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str,
         group = pending[i:i + days_per_commit]
         changes = staged.where(F.col("block_date").isin([F.lit(d) for d in group]))
         merge_balance_changes(table, changes, [f"day:{d.isoformat()}" for d in group])
+    # Every merge has been committed; the staged changes of this run are no longer read.
+    remove_own_folder(spark, staging)
     return table.read()
 
 

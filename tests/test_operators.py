@@ -278,6 +278,7 @@ def test_balance_upsert_groups_days_per_commit(spark, logs, tmp_path):
     number, _, tags = table.latest()
     assert number == (len(days) + 1) // 2
     assert tags == sorted(f"day:{d.isoformat()}" for d in days)
+    assert list((tmp_path / "grouped" / "_staging").iterdir()) == []
 
 
 def test_registry_merge_is_order_independent(spark, tmp_path):

@@ -32,40 +32,44 @@ _TEN_POW_38_HEX = "4B3B4CA85A86C47A098A224000000000"
 _TWO_POW_64 = 18446744073709551616
 
 
-def _significant_hex(c: ColumnOrName) -> Column:
-    """Upper-case hex of the bytes with leading zero digits removed."""
-    return F.regexp_replace(F.hex(_col(c)), "^0+", "")
+def _sql_parts(name: str) -> tuple[str, str, str]:
+    """SQL text of: the column, its significant upper-case hex digits, and "has a value"."""
+    col = "`" + name.replace("`", "``") + "`"
+    return col, f"regexp_replace(hex({col}), '^0+', '')", f"({col} IS NOT NULL AND length({col}) > 0)"
 
 
-def _has_value(c: ColumnOrName) -> Column:
-    return _col(c).isNotNull() & (F.length(_col(c)) > 0)
+def _decimal_sql(name: str) -> str:
+    _, sig, has_value = _sql_parts(name)
+    h32 = f"lpad({sig}, 32, '0')"
+    fits = f"{has_value} AND length({sig}) <= 32 AND {h32} < '{_TEN_POW_38_HEX}'"
+    hi = f"CAST(conv(substring({h32}, 1, 16), 16, 10) AS DECIMAL(38,0))"
+    lo = f"CAST(conv(substring({h32}, 17, 16), 16, 10) AS DECIMAL(38,0))"
+    value = f"CAST({hi} * CAST('{_TWO_POW_64}' AS DECIMAL(38,0)) + {lo} AS DECIMAL(38,0))"
+    return f"CASE WHEN {fits} THEN {value} END"
 
 
-def uint256_decimal(c: ColumnOrName) -> Column:
-    """Exact value as ``DECIMAL(38,0)``; NULL when empty, NULL or >= 10^38."""
-    sig = _significant_hex(c)
-    h32 = F.lpad(sig, 32, "0")
-    fits = _has_value(c) & (F.length(sig) <= 32) & (h32 < F.lit(_TEN_POW_38_HEX))
-    hi = F.conv(F.substring(h32, 1, 16), 16, 10).cast("decimal(38,0)")
-    lo = F.conv(F.substring(h32, 17, 16), 16, 10).cast("decimal(38,0)")
-    value = (hi * F.lit(str(_TWO_POW_64)).cast("decimal(38,0)") + lo).cast("decimal(38,0)")
-    return F.when(fits, value)
+# Both forms are written as one SQL expression each: Spark parses it in a
+# single call, where building the same tree from Column objects takes about a
+# hundred calls into the JVM per use.
 
+def uint256_decimal(name: str) -> Column:
+    """Exact value of a binary column as ``DECIMAL(38,0)``; NULL when empty, NULL or >= 10^38."""
+    return F.expr(_decimal_sql(name))
 
-def uint256_double(c: ColumnOrName) -> Column:
-    """The value as a double; NULL only when the bytes are NULL or empty."""
-    sig = _significant_hex(c)
-    n = F.length(sig)
+
+def uint256_double(name: str) -> Column:
+    """A binary column's value as a double; NULL only when the bytes are NULL or empty."""
+    _, sig, has_value = _sql_parts(name)
     # The leading (up to) 64 significant digits, padded to four limbs, and
     # the power of 16 still to apply when the value is wider than 256 bits.
-    head = F.lpad(F.substring(sig, 1, 64), 64, "0")
-    limbs = [F.conv(F.substring(head, 1 + 16 * i, 16), 16, 10).cast("double") for i in range(4)]
+    head = f"lpad(substring({sig}, 1, 64), 64, '0')"
+    limbs = [f"CAST(conv(substring({head}, {1 + 16 * i}, 16), 16, 10) AS DOUBLE)" for i in range(4)]
     approx = limbs[0]
     for limb in limbs[1:]:
-        approx = approx * F.lit(float(_TWO_POW_64)) + limb
-    approx = approx * F.pow(F.lit(16.0), F.greatest(n - F.lit(64), F.lit(0)).cast("double"))
-    exact = uint256_decimal(c)
-    return F.when(_has_value(c), F.coalesce(exact.cast("double"), approx))
+        approx = f"({approx} * {float(_TWO_POW_64)!r}D + {limb})"
+    approx = f"{approx} * pow(16.0D, CAST(greatest(length({sig}) - 64, 0) AS DOUBLE))"
+    exact = _decimal_sql(name)
+    return F.expr(f"CASE WHEN {has_value} THEN coalesce(CAST(({exact}) AS DOUBLE), {approx}) END")
 
 
 @pandas_udf(StringType())

@@ -138,14 +138,17 @@ def transfer_legs(events: DataFrame, from_col: str = "from", to_col: str = "to",
     "out").  A self-transfer therefore nets to zero.  Columns listed in
     ``keep`` are carried along.
     """
-    amt = F.col(amount_col)
-    zero = F.lit(0).cast("decimal(38,0)")
-    legs = F.array(
-        F.struct(F.col(to_col).alias("address"), amt.alias("delta"), F.lit("in").alias("direction")),
-        F.struct(F.col(from_col).alias("address"), (zero - amt).cast("decimal(38,0)").alias("delta"),
-                 F.lit("out").alias("direction")),
-    )
-    return events.select(*keep, F.inline(legs))
+    def q(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    # One SQL expression: Spark parses it in a single call.
+    amt = q(amount_col)
+    legs = F.expr(
+        f"inline(array("
+        f"named_struct('address', {q(to_col)}, 'delta', {amt}, 'direction', 'in'), "
+        f"named_struct('address', {q(from_col)}, "
+        f"'delta', CAST(CAST(0 AS DECIMAL(38,0)) - {amt} AS DECIMAL(38,0)), 'direction', 'out')))")
+    return events.select(*keep, legs)
 
 
 def scaled(raw: Column | str, decimals) -> Column:

@@ -40,6 +40,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 42, text_colum
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (mixed.groupBy("bucket").count()
                .select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    # Broadcast up to 16 MB of offsets, so that the texts aren't shuffled once more; beyond that Spark chooses the join.
+    offsets = F.broadcast(offsets) if buckets <= 1_000_000 else offsets
     rank = F.col("before") + F.col("place")
     return mixed.join(offsets, "bucket").select(
         "row.*", (rank % shards).cast("int").alias("shard"), F.floor(rank / shards).cast("bigint").alias("slot"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.functions.uint256 import uint256_decimal
-from ledgerframe.functions.units import scale_amount
+from ledgerframe.functions.units import exact_sum, scale_amount
 from ledgerframe.operators.transfers import (
     ZERO_ADDRESS,
     filter_lookback,
@@ -46,7 +46,7 @@ def _one_side_totals(logs: DataFrame, topic: str, chain: str, token: bytes, as_o
                       uint256_decimal("data").alias("amount_raw"))
               .distinct())
     totals = events.groupBy("address").agg(
-        F.coalesce(F.sum("amount_raw"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias(raw_name))
+        F.coalesce(exact_sum("amount_raw"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias(raw_name))
     return totals.withColumn(scaled_name, scale_amount(raw_name, decimals))
 
 
@@ -96,7 +96,7 @@ def net_flows(logs: DataFrame, chain: str, token: bytes, as_of, decimals: int =
     events = valid_transfer_events(logs, chain, token, as_of, lookback, require_both=False)
     legs = transfer_legs(events).where(F.col("address").isNotNull())
     sums = legs.groupBy("address").agg(
-        F.sum("delta").cast("decimal(38,0)").alias("balance_raw"),
+        exact_sum("delta").alias("balance_raw"),
         F.max(F.col("direction") == F.lit("in")).alias("_received"),
     )
     if not include_senders:
@@ -135,7 +135,7 @@ def all_time_balances(logs: DataFrame, chain: str | None = None, by_chain: bool
     keep = ("chain", "contract_address") if by_chain else ("contract_address",)
     events = valid_transfer_events(logs, chain, keep=keep)
     legs = transfer_legs(events, keep=keep)
-    return legs.groupBy(*keep, "address").agg(F.sum("delta").cast("decimal(38,0)").alias("balance_raw"))
+    return legs.groupBy(*keep, "address").agg(exact_sum("delta").alias("balance_raw"))
 
 
 def holder_counts(logs: DataFrame) -> DataFrame:
@@ -162,10 +162,10 @@ def daily_balance_history(logs: DataFrame, chain: str, token: bytes, as_of_date)
     events = events.where(F.col("block_time") < F.date_add(end, 1).cast("timestamp"))
     legs = transfer_legs(events, keep=("block_time",))
     daily = (legs.withColumn("day", F.to_date("block_time"))
-             .groupBy("address", "day").agg(F.sum("delta").cast("decimal(38,0)").alias("delta")))
+             .groupBy("address", "day").agg(exact_sum("delta").alias("delta")))
     w = Window.partitionBy("address").orderBy("day")
-    daily = (daily.withColumn("balance_raw", F.sum("delta").over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("decimal(38,0)"))
+    daily = (daily.withColumn("balance_raw", exact_sum(
+                 "delta", w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
              .withColumn("_next", F.lead("day").over(w)))
     last = F.coalesce(F.date_sub(F.col("_next"), 1), end)
     days = daily.select("address", "day", "delta", "balance_raw",
@@ -184,14 +184,14 @@ def token_supply_changes(logs: DataFrame) -> DataFrame:
     daily = (events.withColumn("day", F.to_date("block_time"))
              .where((F.col("from") == zero) | (F.col("to") == zero))
              .groupBy("chain", "contract_address", "day").agg(
-                 F.coalesce(F.sum(F.when(F.col("from") == zero, F.col("amount_raw"))),
+                 F.coalesce(exact_sum(F.when(F.col("from") == zero, F.col("amount_raw"))),
                             F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("minted_raw"),
-                 F.coalesce(F.sum(F.when(F.col("to") == zero, F.col("amount_raw"))),
+                 F.coalesce(exact_sum(F.when(F.col("to") == zero, F.col("amount_raw"))),
                             F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("burned_raw")))
-    daily = daily.withColumn("net_raw", (F.col("minted_raw") - F.col("burned_raw")).cast("decimal(38,0)"))
+    daily = daily.withColumn("net_raw", F.try_subtract("minted_raw", "burned_raw").cast("decimal(38,0)"))
     w = (Window.partitionBy("chain", "contract_address").orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.withColumn("cumulative_raw", F.sum("net_raw").over(w).cast("decimal(38,0)"))
+    return daily.withColumn("cumulative_raw", exact_sum("net_raw", w))
 
 
 def transfer_counterparty_pairs(logs: DataFrame) -> DataFrame:
@@ -204,7 +204,7 @@ def transfer_counterparty_pairs(logs: DataFrame) -> DataFrame:
               .distinct())
     return events.groupBy("chain", "contract_address", "sender", "recipient").agg(
         F.count(F.lit(1)).alias("n_transfers"),
-        F.coalesce(F.sum("amount_raw"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("volume_raw"),
+        F.coalesce(exact_sum("amount_raw"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("volume_raw"),
         F.min("block_time").alias("first_time"),
         F.max("block_time").alias("last_time"),
     )
@@ -227,10 +227,10 @@ def holder_concentration(logs: DataFrame, n: int = 10) -> DataFrame:
             .where((F.col("balance_raw") > 0) & (F.col("address") != F.lit(ZERO_ADDRESS)))
             .checkpoint())
     totals = held.groupBy("chain", "contract_address").agg(
-        F.count(F.lit(1)).alias("n_holders"), F.sum("balance_raw").cast("decimal(38,0)").alias("supply_raw"))
+        F.count(F.lit(1)).alias("n_holders"), exact_sum("balance_raw").alias("supply_raw"))
     w = Window.partitionBy("chain", "contract_address").orderBy(F.col("balance_raw").desc(), F.col("address"))
     top = (held.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-           .groupBy("chain", "contract_address").agg(F.sum("balance_raw").cast("decimal(38,0)").alias("top_raw")))
+           .groupBy("chain", "contract_address").agg(exact_sum("balance_raw").alias("top_raw")))
     return totals.join(top, ["chain", "contract_address"]).select(
         "chain", "contract_address", "n_holders", "supply_raw", "top_raw",
         (F.col("top_raw").cast("double") / F.col("supply_raw").cast("double")).alias("top_share"))

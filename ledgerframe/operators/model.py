@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.operators.transfers import transfer_logs
+from ledgerframe.session import shared_dir
 
 FEATURES = ("log_emits", "transfer_in", "transfer_out", "tokens_touched", "tx_sent", "tx_received",
             "tx_failed", "counterparties", "active_days", "calls_received", "calls_made")
@@ -80,7 +81,10 @@ def fit_address_type_model(labelled: DataFrame, test_fraction: float = 0.2, seed
     runs and task retries.
     """
     bucket = F.abs(F.xxhash64("address", F.lit(seed))) % 1000
-    data = labelled.withColumn("split", F.when(bucket < int(test_fraction * 1000), "test").otherwise("train"))
+    shared_dir(labelled.sparkSession)
+    # Checkpointed, since fitting reads the features many times and scoring once more.
+    data = labelled.withColumn(
+        "split", F.when(bucket < int(test_fraction * 1000), "test").otherwise("train")).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),

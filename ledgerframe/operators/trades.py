@@ -187,4 +187,4 @@ def trade_price_outliers(prices: DataFrame, factor: float = 10.0) -> DataFrame:
     out = joined.where((F.col("price") > F.lit(factor) * F.col("hour_median"))
                        | (F.col("price") < F.col("hour_median") / F.lit(factor)))
     return out.select("tx_hash", "evt_index", "side", "contract_address", "block_time", "price",
-                      "hour_median", (F.col("price") / F.col("hour_median")).alias("ratio"))
+                      "hour_median", F.try_divide("price", "hour_median").alias("ratio"))

@@ -55,18 +55,19 @@ def lookback_bounds(as_of, lookback: str | None) -> tuple[Column | None, Column]
 
 
 def filter_lookback(df: DataFrame, as_of, lookback: str | None, time_col: str = "block_time",
-                    date_col: str | None = "block_date") -> DataFrame:
+                    date_col: str | None = None) -> DataFrame:
     """Rows with ``as_of - lookback < time <= as_of``; NULL times are dropped.
 
-    When the table also has a date column (its partition column when laid
-    out by day), the same window is repeated on it so whole days are
-    pruned before any file is opened.
+    ``date_col`` names a column that is known to hold the day of the time, as
+    ``block_date`` does in ingested tables.  The window is then repeated on
+    it, so whole days are pruned before any file is opened.  Raw tables may
+    hold rows whose day is wrong; leave it out for them.
     """
     lower, upper = lookback_bounds(as_of, lookback)
     cond = F.col(time_col) <= upper
     if lower is not None:
         cond = cond & (F.col(time_col) > lower)
-    if date_col and time_col == "block_time" and date_col in df.columns:
+    if date_col:
         cond = cond & (F.col(date_col) <= F.to_date(upper))
         if lower is not None:
             cond = cond & (F.col(date_col) >= F.to_date(lower))

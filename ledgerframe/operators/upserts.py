@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerframe.functions.units import exact_sum
 from ledgerframe.operators.balances import valid_transfer_events
 from ledgerframe.operators.identity import label_rows, latest_registry_rows, reduce_labels
 from ledgerframe.operators.transfers import transfer_legs
@@ -61,7 +62,7 @@ def daily_balance_changes(logs: DataFrame, day) -> DataFrame:
     events = valid_transfer_events(day_logs, keep=("chain", "contract_address", "block_time"))
     legs = transfer_legs(events, keep=("chain", "contract_address", "block_time"))
     return legs.groupBy(*BALANCE_KEY).agg(
-        F.sum("delta").cast("decimal(38,0)").alias("balance_raw"),
+        exact_sum("delta").alias("balance_raw"),
         F.max("block_time").alias("last_block_time"))
 
 
@@ -69,14 +70,18 @@ def merge_balance_changes(table: VersionedTable, changes: DataFrame, tag: str |
     """Fold one batch of changes into the balance table as one committed version.
 
     ``tag`` names what the batch holds (one tag, or one per day folded in).
-    Returns False, merging nothing, when every tag was merged before.
+    Returns False, merging nothing, when every tag was merged before.  A
+    batch of which only a part was merged would count that part twice, so it
+    raises ``ValueError``: merge the missing days on their own.
     """
     tags = [tag] if isinstance(tag, str) else list(tag)
     current_tags = table.tags()
     if set(tags) <= set(current_tags):
         return False
+    if repeated := sorted(set(tags) & set(current_tags)):
+        raise ValueError(f"already merged: {', '.join(repeated)}")
     merged = (table.read().unionByName(changes.select(*BALANCE_SCHEMA.names))
-              .groupBy(*BALANCE_KEY).agg(F.sum("balance_raw").cast("decimal(38,0)").alias("balance_raw"),
+              .groupBy(*BALANCE_KEY).agg(exact_sum("balance_raw").alias("balance_raw"),
                                          F.max("last_block_time").alias("last_block_time")))
     table.commit(merged, current_tags + tags)
     return True
@@ -110,10 +115,10 @@ def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str,
     events = valid_transfer_events(pending_logs, keep=("chain", "contract_address", "block_time", "block_date"))
     legs = transfer_legs(events, keep=("chain", "contract_address", "block_time", "block_date"))
     per_day = legs.groupBy(*BALANCE_KEY, "block_date").agg(
-        F.sum("delta").cast("decimal(38,0)").alias("balance_raw"),
+        exact_sum("delta").alias("balance_raw"),
         F.max("block_time").alias("last_block_time"))
     staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
-    per_day.write.partitionBy("block_date").parquet(staging)
+    per_day.hint("rebalance", "block_date").write.partitionBy("block_date").parquet(staging)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
     days = [r[0] for r in staged.select("block_date").distinct().orderBy("block_date").collect()]
     pending = [d for d in days if f"day:{d.isoformat()}" not in done]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.functions.uint256 import uint256_decimal, uint256_double
-from ledgerframe.functions.units import scale_amount
+from ledgerframe.functions.units import exact_sum, scale_amount
 from ledgerframe.operators.stats import grouped_median
 from ledgerframe.operators.tokens import listed_tokens
 from ledgerframe.operators.transfers import transfer_logs
@@ -115,7 +115,7 @@ def wallet_portfolio(logs: DataFrame, tokens: DataFrame, chain: str, wallet: byt
     legs = legs.where(F.col("raw").isNotNull())
     listed = listed_tokens(tokens).select(
         F.col("contract_address").alias("token_address"), "symbol", "decimals")
-    totals = legs.groupBy("token_address").agg(F.sum("raw").cast(_DEC).alias("balance_raw"))
+    totals = legs.groupBy("token_address").agg(exact_sum("raw").alias("balance_raw"))
     return totals.join(listed, "token_address").select(
         "symbol", "token_address", F.lit(bytes(wallet)).alias("address"),
         scale_amount("balance_raw", "decimals").alias("balance"), "balance_raw",
@@ -158,8 +158,10 @@ def top_gas_spenders(transactions: DataFrame, n: int = 100) -> DataFrame:
     chain's ranking never gathers more than ``n`` rows per map task.
     """
     txs = distinct_transactions(transactions, "from", "gas_price", "gas_used")
+    # Summed in wei and scaled once, so equal totals are equal and the tie rule applies.
+    exact = F.when(F.count(fee_wei()) == F.count(F.lit(1)), exact_sum(fee_wei())).cast("double") / F.lit(1e18)
     per_sender = txs.groupBy("chain", "from").agg(
-        F.sum(fee_native()).alias("total_fee"), F.count(F.lit(1)).alias("n_tx"))
+        F.coalesce(exact, F.sum(fee_native())).alias("total_fee"), F.count(F.lit(1)).alias("n_tx"))
     w = Window.partitionBy("chain").orderBy(F.col("total_fee").desc(), F.col("from").asc())
     ranked = per_sender.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("chain", F.col("rank").cast("int"), "from", "total_fee", "n_tx")
@@ -218,7 +220,7 @@ def first_seen_addresses(transactions: DataFrame) -> DataFrame:
     ``min`` over a (time, hash, role) struct is an ordinary aggregate with
     map-side combining, so a busy address costs one partial row per task.
     """
-    txs = distinct_transactions(transactions, "from", "to", "block_time")
+    txs = transactions.select("chain", "hash", "from", "to", "block_time")
     roles = F.array(
         F.struct(F.col("from").alias("address"), F.lit("from").alias("role")),
         F.struct(F.col("to").alias("address"), F.lit("to").alias("role")),
@@ -232,7 +234,7 @@ def first_seen_addresses(transactions: DataFrame) -> DataFrame:
 
 def daily_active_addresses(transactions: DataFrame) -> DataFrame:
     """Distinct senders, receivers and active addresses per chain and day (exact)."""
-    txs = distinct_transactions(transactions, "from", "to", "block_time").withColumn("day", F.to_date("block_time"))
+    txs = transactions.select("chain", "from", "to", F.to_date("block_time").alias("day"))
     roles = F.array(
         F.struct(F.col("from").alias("address"), F.lit(1).alias("is_from"), F.lit(0).alias("is_to")),
         F.struct(F.col("to").alias("address"), F.lit(0).alias("is_from"), F.lit(1).alias("is_to")),

@@ -82,9 +82,9 @@ def trade_vs_feed_deviation(spark: SparkSession, root: str) -> DataFrame:
                                                F.col("median_price").alias("trade_median"))
     feed = prc.hourly_feed_price(read_table(spark, root, "prices"))
     joined = medians.join(feed, ["contract_address", "hour"])
-    deviation = F.col("trade_median") / F.col("feed_price") - F.lit(1.0)
+    deviation = F.try_divide("trade_median", "feed_price") - F.lit(1.0)
     return joined.select("contract_address", "hour", "trade_median", "feed_price", deviation.alias("deviation"),
-                         (F.abs(deviation) > F.lit(DEVIATION_THRESHOLD)).alias("flagged"))
+                         F.coalesce(F.abs(deviation) > F.lit(DEVIATION_THRESHOLD), F.lit(True)).alias("flagged"))
 
 
 def trade_price_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -101,27 +101,6 @@ SELECT trades.* FROM trades, p
 WHERE token_a_address = p.trade_token AND category = 'DEX' AND token_a_amount_raw > 0 AND usd_amount IS NOT NULL
 """
 
-_PAIR_SQL = """
-CASE WHEN coalesce(token_a_symbol, '\\x' || lower(hex(token_a_address)))
-        < coalesce(token_b_symbol, '\\x' || lower(hex(token_b_address)))
-     THEN coalesce(token_a_symbol, '\\x' || lower(hex(token_a_address))) || '-'
-          || coalesce(token_b_symbol, '\\x' || lower(hex(token_b_address)))
-     ELSE coalesce(token_b_symbol, '\\x' || lower(hex(token_b_address))) || '-'
-          || coalesce(token_a_symbol, '\\x' || lower(hex(token_a_address))) END"""
-
-TRADING_PAIR_NAMES_SQL = f"""
-SELECT tx_hash, evt_index, timezone('UTC', block_time) AS block_time, token_a_address, token_b_address,
-       token_a_symbol, token_b_symbol, usd_amount, {_PAIR_SQL} AS trading_pair
-FROM trades
-"""
-
-DEX_PAIR_DAILY_VOLUME_SQL = f"""
-WITH {_DISTINCT_TRADES_SQL}
-SELECT CAST(timezone('UTC', block_time) AS DATE) AS day, project, {_PAIR_SQL} AS trading_pair,
-       count(*) AS n_trades, coalesce(sum(usd_amount), 0) AS usd_volume, count(DISTINCT trader) AS n_traders
-FROM dt GROUP BY 1, 2, 3
-"""
-
 TOP_DEX_TRADERS_SQL = f"""
 WITH {_DISTINCT_TRADES_SQL},
 per_trader AS (

@@ -46,7 +46,7 @@ def append_new_transfers(spark: SparkSession, batch: DataFrame, target: str) ->
                         .where(touched_partitions_filter(decoded, ("chain", "block_date")))
                         .select(*EVENT_KEY))
             fresh = decoded.join(existing, list(EVENT_KEY), "left_anti")
-        fresh.write.mode("append").partitionBy("chain", "block_date").parquet(target)
+        fresh.hint("rebalance", "chain", "block_date").write.mode("append").partitionBy("chain", "block_date").parquet(target)
     finally:
         decoded.unpersist()
 

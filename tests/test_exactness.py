@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.units import exact_sum
 from ledgerframe.operators import graph, prices, trades, transfers, upserts, wallets
+from ledgerframe.plans import overviews
 from ledgerframe.sources import ingest
 from ledgerframe.sources.schemas import PRICES, TRADES
 from ledgerframe.sources.storage import VersionedTable
@@ -121,3 +122,31 @@ def test_components_of_a_chain_and_a_hub(spark):
     edges = [(name(i), name(i + 1)) for i in range(200)] + [(name(9999), name(i)) for i in range(1000, 1300)]
     found = graph.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
     assert {(r.component, r["size"]) for r in found} == {("0000", 201), ("1000", 301)} and len(found) == 502
+
+
+def test_asof_prices_reach_back_into_the_bucket_before(spark):
+    """Prices at minutes 0 and 2000; a price exactly a day old no longer counts."""
+    feed = _price_rows(spark, (1, 0, 1.0), (1, 2000, 2.0), (2, 0, None))
+    cases = {0: 1.0, 1439: 1.0, 1440: None, 1999: None, 2000: 2.0, 3439: 2.0, -1: None}
+    events = spark.createDataFrame([(m, bytes([1]) * 20, DAY + dt.timedelta(minutes=m)) for m in cases]
+                                   + [(0, bytes([1]) * 20, DAY), (7, None, DAY), (8, bytes([2]) * 20, DAY)], "e int, a binary, t timestamp")
+    rows = prices.with_latest_price_asof(events, feed, "a", "t").collect()
+    assert len(rows) == 10
+    assert all(r.price == (cases[r.e] if r.e in cases else None) for r in rows)
+
+
+def test_hourly_prices_prefer_the_feed_and_carry_a_while(spark):
+    feed = _price_rows(spark, (1, 0, 1.0), (1, 30, 2.0), (1, 600, None))
+    none = spark.createDataFrame([], TRADES)
+    tokens = spark.createDataFrame([], "contract_address binary, symbol string, decimals int")
+    rows = overviews.hourly_prices(feed, none, tokens, max_age_hours=3).orderBy("hour").collect()
+    assert [(r.hour.hour, r.price, r.source, r.price_hour.hour) for r in rows] == [
+        (12, 2.0, "feed", 12), (13, 2.0, "carried", 12), (14, 2.0, "carried", 12), (15, 2.0, "carried", 12)]
+
+
+def test_watchlist_holdings_equal_single_wallet_portfolios(spark, root):
+    rows = overviews.watchlist_portfolio_report(spark, root).where("chain = 'ethereum'").collect()
+    logs, tokens = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("logs", "tokens"))
+    for wallet in sorted({bytes(r.address) for r in rows})[:3]:
+        alone = {bytes(r.token_address): r.balance for r in wallets.wallet_portfolio(logs, tokens, "ethereum", wallet).collect()}
+        assert alone == {bytes(r.token_address): r.balance for r in rows if bytes(r.address) == wallet}

@@ -201,10 +201,10 @@ def test_minute_and_latest_prices(spark):
     assert minute == {1: 2.0, 2: None, 3: None}
     latest = prices.latest_prices(p, "2024-05-31 00:00:00", "7 days").collect()
     assert latest == []
-    asof = {r.event_id: r.price for r in prices.with_latest_price_asof(events, p, "event_id", "asset", "t").collect()}
+    asof = {r.event_id: r.price for r in prices.with_latest_price_asof(events, p, "asset", "t").collect()}
     assert asof == {1: 2.0, 2: 2.0, 3: None}
     late = spark.createDataFrame([(4, T, dt.datetime(2024, 5, 2, 10, 0, 0))], "event_id long, asset binary, t timestamp")
-    assert prices.with_latest_price_asof(late, p, "event_id", "asset", "t").first().price is None
+    assert prices.with_latest_price_asof(late, p, "asset", "t").first().price is None
 
 
 def test_labels_sorted_distinct_and_empty(spark):

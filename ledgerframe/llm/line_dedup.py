@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.common import WHITE_SPACE
+from ledgerframe.llm.common import WHITE_SPACE, saved
 
 
 def _line_key(line: Column) -> Column:
@@ -52,7 +52,9 @@ def without_boilerplate(docs: DataFrame, host_column: str = "source", text_colum
     lines stay, a null text stays null, and rows with a null host are one host.
     """
     found = boilerplate_lines(docs, host_column, text_column, ratio, min_pages)
-    found = found.select(F.col("host").alias("_host"), F.col("keys").alias("_keys"))
+    # Saved, so that Spark knows its size: a small one is broadcast, and for a large one the rows of a busy
+    # host can be split over tasks.
+    found = saved(found.select(F.col("host").alias("_host"), F.col("keys").alias("_keys")), "boilerplate")
     lines = F.split(F.col(text_column), "\n")
     joined = docs.withColumn("_host", F.coalesce(F.col(host_column).cast("string"), F.lit(""))).join(found, "_host", "left")
     kept = F.when(F.col("_keys").isNull(), F.col("_lines")).otherwise(F.filter(

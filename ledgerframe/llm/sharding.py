@@ -48,5 +48,6 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 42, text_colum
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, each file in slot order, without the two added columns' gaps."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder of Parquet files per shard; each file holds a run of slots in order."""
+    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))

@@ -171,6 +171,12 @@ def test_shards_hold_every_row_once_and_evenly(spark, texts):
     assert sharding.shuffled_shards(documents(spark, [])).count() == 0
 
 
+def test_written_shards_read_back(spark, texts, tmp_path):
+    sharding.write_shards(sharding.shuffled_shards(documents(spark, texts), shards=3), str(tmp_path / "shards"))
+    assert spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().count() == 3
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(texts)
+
+
 def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     rng = random.Random(2)
     menu = "Home | About"

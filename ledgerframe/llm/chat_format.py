@@ -101,21 +101,29 @@ def training_windows(conversations: DataFrame, tokenizer: str | None = None, bud
     default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR`` names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = conversations.select(F.col(id_column).cast("string").alias("id"), "turn",
-                                *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
 
-    def cut(batches):
+    @F.pandas_udf("int")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_file(tokenizer)
         encoder.encode_special_tokens = True
+        for texts in batches:
+            counts = []
+            for at in range(0, len(texts), 500):
+                part = encoder.encode_batch(texts.iloc[at:at + 500].tolist(), add_special_tokens=False)
+                counts += [len(c.ids) + MARKS for c in part]
+            yield pd.Series(counts, dtype="int32")
+
+    # Counted before the turns of a conversation meet, so that a very long conversation is tokenised by many tasks.
+    rows = (conversations.select(F.col(id_column).cast("string").alias("id"), "turn",
+                                 *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+            .withColumn("tokens", tokens.asNondeterministic()("text")))
 
+    def cut(batches):
         def turns():
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    part = batch.iloc[at:at + 500]
-                    counted = encoder.encode_batch(part["text"].tolist(), add_special_tokens=False)
-                    yield from zip(part["id"], part["role"], part["text"], (len(c.ids) + MARKS for c in counted))
+                yield from zip(batch["id"], batch["role"], batch["text"], batch["tokens"].tolist())
 
         def windows():
             for conversation, own in groupby(turns(), key=itemgetter(0)):

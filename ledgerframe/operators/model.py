@@ -1,12 +1,10 @@
 """Telling contracts from user wallets by behaviour.
 
-Contracts emit logs and are called; user wallets sign transactions.  Each
-address of a chain gets a handful of activity counts, all computed with
-ordinary aggregations (partial before the shuffle, so busy addresses cost
-nothing extra).  Addresses created by a successful ``create`` trace are
-labelled as contracts.  A logistic regression from Spark ML is fitted on a
-deterministic hash split of the addresses and scored on all of them, so
-held-out accuracy can be measured on the rows marked ``test``.
+Contracts are called and emit logs; user wallets sign transactions.  Each
+address of a chain gets a handful of activity counts from one aggregation
+(partial before the shuffle, so busy addresses cost nothing extra).
+Addresses created by a successful ``create`` trace are labelled as
+contracts, and a logistic regression from Spark ML learns the difference.
 """
 
 from __future__ import annotations
@@ -15,81 +13,67 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
-from ledgerframe.operators.transfers import transfer_logs
+from ledgerframe.operators.transfers import ZERO_ADDRESS, transfer_logs
 from ledgerframe.session import shared_dir
 
-FEATURES = ("log_emits", "transfer_in", "transfer_out", "tokens_touched", "tx_sent", "tx_received",
-            "tx_failed", "counterparties", "active_days", "calls_received", "calls_made")
+COUNTS = ("logs_emitted", "transfers_in", "transfers_out", "txs_sent", "txs_received", "txs_failed")
 
 
-def address_features(logs: DataFrame, transactions: DataFrame, chain: str,
-                     traces: DataFrame | None = None) -> DataFrame:
-    """One row per address seen on the chain with its activity counts (log-scaled).
+def address_features(logs: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``chain``, ``address`` and its activity counts, for every party to a transaction or transfer.
 
-    With ``traces``, internal calls received and made are counted too
-    (only ``call`` traces, so the creation labels do not leak in).
+    Repeated events and transactions count once.  The zero address and topics
+    too short to hold an address are left out.
     """
-    logs = logs.where(F.col("chain") == F.lit(chain))
-    emits = logs.groupBy(F.col("contract_address").alias("address")).agg(F.count(F.lit(1)).alias("log_emits"))
-    events = (transfer_logs(logs).select("tx_hash", "log_index", "contract_address",
-                                         topic_address("topic2").alias("s"), topic_address("topic3").alias("r"))
-              .distinct())
-    legs = events.select("contract_address", F.inline(F.array(
-        F.struct(F.col("r").alias("address"), F.lit(1).alias("i"), F.lit(0).alias("o")),
-        F.struct(F.col("s").alias("address"), F.lit(0).alias("i"), F.lit(1).alias("o")),
-    ))).where(F.col("address").isNotNull())
-    moves = legs.groupBy("address").agg(F.sum("i").alias("transfer_in"), F.sum("o").alias("transfer_out"),
-                                        F.count_distinct("contract_address").alias("tokens_touched"))
-    txs = (transactions.where(F.col("chain") == F.lit(chain))
-           .select("hash", "from", "to", "success", F.to_date("block_time").alias("day")).distinct())
-    sent = txs.groupBy(F.col("from").alias("address")).agg(
-        F.count(F.lit(1)).alias("tx_sent"), F.count(F.when(~F.col("success"), F.lit(1))).alias("tx_failed"),
-        F.count_distinct("to").alias("counterparties"), F.count_distinct("day").alias("active_days"))
-    received = (txs.where(F.col("to").isNotNull())
-                .groupBy(F.col("to").alias("address")).agg(F.count(F.lit(1)).alias("tx_received")))
-    joined = emits.join(moves, "address", "full").join(sent, "address", "full").join(received, "address", "full")
-    if traces is not None:
-        calls = traces.where((F.col("chain") == F.lit(chain)) & (F.col("type") == "call")).select("from", "to")
-        called = (calls.where(F.col("to").isNotNull()).groupBy(F.col("to").alias("address"))
-                  .agg(F.count(F.lit(1)).alias("calls_received")))
-        making = calls.groupBy(F.col("from").alias("address")).agg(F.count(F.lit(1)).alias("calls_made"))
-        joined = joined.join(called, "address", "full").join(making, "address", "full")
-    else:
-        joined = joined.withColumn("calls_received", F.lit(0)).withColumn("calls_made", F.lit(0))
-    return joined.select("address", *[F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c)
-                                      for c in FEATURES])
+    def legs(rows: DataFrame, *parts: tuple[str, list[str]]) -> DataFrame:
+        def part(address: str, counted: list[str]) -> Column:
+            return F.struct(F.col(address).alias("address"), F.lit(counted != ["logs_emitted"]).alias("party"),
+                            *[(F.col("failed") if c == "txs_failed" else F.lit(1)).alias(c) if c in counted else F.lit(0).alias(c)
+                              for c in COUNTS])
+        return rows.select("chain", F.inline(F.array(*[part(*p) for p in parts])))
 
+    emitted = logs.select("chain", "tx_hash", "log_index", "contract_address").dropDuplicates(["chain", "tx_hash", "log_index"])
+    moved = transfer_logs(logs).select("chain", "tx_hash", "log_index", *[
+        F.when(F.octet_length(t) >= 20, topic_address(t)).alias(t) for t in ("topic2", "topic3")]).distinct()
+    sent = (transactions.select("chain", "hash", "from", "to", (~F.col("success")).cast("int").alias("failed"))
+            .dropDuplicates(["chain", "hash"]))
+    every = (legs(emitted, ("contract_address", ["logs_emitted"]))
+             .unionByName(legs(moved, ("topic2", ["transfers_out"]), ("topic3", ["transfers_in"])))
+             .unionByName(legs(sent, ("from", ["txs_sent", "txs_failed"]), ("to", ["txs_received"]))))
+    return (every.where(F.col("address") != F.lit(bytes(ZERO_ADDRESS))).groupBy("chain", "address")
+            .agg(F.max("party").alias("party"), *[F.sum(c).alias(c) for c in COUNTS]).where("party").drop("party"))
 
-def creation_labels(features: DataFrame, traces: DataFrame, chain: str) -> DataFrame:
-    """Add ``label``: 1.0 when a successful create trace on the chain made the address."""
-    created = (traces.where((F.col("chain") == F.lit(chain)) & (F.col("type") == "create") & F.col("success"))
-               .select("address").where(F.col("address").isNotNull()).distinct()
-               .withColumn("label", F.lit(1.0)))
-    return (features.join(created, "address", "left")
-            .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
+
+def with_creation_label(features: DataFrame, traces: DataFrame) -> DataFrame:
+    """Add ``is_contract``: a successful create trace of the chain made the address."""
+    created = (traces.where((F.col("type") == "create") & F.col("success") & F.col("address").isNotNull())
+               .select("chain", "address").distinct().withColumn("is_contract", F.lit(True)))
+    return (features.join(created, ["chain", "address"], "left")
+            .withColumn("is_contract", F.coalesce("is_contract", F.lit(False))))
 
 
 def fit_address_type_model(labelled: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Fit on the training split and score every address.
+    """``chain``, ``address``, ``is_contract``, ``held_out`` and ``score`` (higher: likelier a contract).
 
-    Returns address, label, prediction, p_contract and split ('train' or
-    'test'); the split is a hash of the address, so it is stable across
-    runs and task retries.
+    The model sees how often and whether at all an address does something.
+    It does not learn from the held-out addresses, which a hash of the address
+    picks, so that they are the same on every chain and in every run.
     """
-    bucket = F.abs(F.xxhash64("address", F.lit(seed))) % 1000
     shared_dir(labelled.sparkSession)
+    features = [*COUNTS, *[f"any_{c}" for c in COUNTS]]
     # Checkpointed, since fitting reads the features many times and scoring once more.
-    data = labelled.withColumn(
-        "split", F.when(bucket < int(test_fraction * 1000), "test").otherwise("train")).checkpoint()
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select("address", "label", "prediction",
-                         vector_to_array("probability")[1].alias("p_contract"), "split")
+    data = labelled.select(
+        "chain", "address", "is_contract", F.col("is_contract").cast("double").alias("label"),
+        (F.pmod(F.xxhash64("address", F.lit(seed)), F.lit(1000)) < int(test_fraction * 1000)).alias("held_out"),
+        *[F.log1p(F.col(c).cast("double")).alias(c) for c in COUNTS],
+        *[(F.col(c) > 0).cast("double").alias(f"any_{c}") for c in COUNTS]).checkpoint()
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+    ]).fit(data.where(~F.col("held_out")))
+    return model.transform(data).select("chain", "address", "is_contract", "held_out",
+                                        vector_to_array("probability")[1].alias("score"))

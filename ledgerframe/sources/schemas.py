@@ -104,6 +104,10 @@ SCHEMAS: dict[str, StructType] = {
     "address_labels": ADDRESS_LABELS,
     "asset_events": ASSET_EVENTS,
     "wallet_watchlist": WALLET_WATCHLIST,
+    # The next month's delivery, in the form of the tables it continues.
+    "june_logs": LOGS,
+    "june_transactions": TRANSACTIONS,
+    "june_traces": TRACES,
 }
 
 #: Tables that hold rows of several chains in a ``chain`` column.

@@ -9,6 +9,7 @@ column pruning reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def scan_chain_table(spark: SparkSession, root: str, name: str, chain: str) -> D
     return read_table(spark, root, name).where(F.col("chain") == F.lit(chain))
 
 
+def continued(loaded: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``loaded`` with the rows of a later delivery whose ``key`` it lacks."""
+    return loaded.unionByName(later.join(loaded.select(*key), list(key), "left_anti"))
+
+
 def scan_shared_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table without a chain column: tokens, prices, trades and the rest."""
     if name in CHAIN_TABLES:

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("logs", "transactions", "traces", "contracts", "tokens", "prices", "trades",
-          "registrations", "address_labels", "asset_events", "wallet_watchlist")
+          "registrations", "address_labels", "asset_events", "wallet_watchlist",
+          "june_logs", "june_transactions", "june_traces")
 
 
 def data_root(scale: str = "sf0.001") -> str:

@@ -1,15 +1,16 @@
 """Quality rules whose cutoffs come with a guarantee on good documents.
 
 Each rule rejects documents in which some measure is above a cutoff.  The
-cutoffs are not set by hand.  For every stratum of documents and every rule,
-labelled documents are held against a fixed list of candidate cutoffs, and
-an exact binomial test asks whether the share of good documents that a
-candidate rejects is below a limit.  All tests together err with a
-probability of at most ``risk`` (Bonferroni), and the rules of a stratum
-share its limit, so no stratum loses more than ``limit`` of its good
-documents.  Among the candidates that pass, the one that best separates bad
-documents from good ones is taken; a rule that finds no bad documents, or a
-stratum with too few labels to tell, rejects nothing.
+cutoffs are not set by hand.  For every stratum of documents, all bad labelled
+documents and a third of the good ones show which cutoff of each rule best
+separates the two, and in which order the rules are worth having.  Rules then
+come into force in that order, each from its highest cutoff down, as long as
+an exact binomial test on the other good documents says that all rules in
+force together reject less than a limit.  These documents had no part in the
+choice and the rules only ever reject more, so one test level holds for the
+whole order.  All strata together err with a probability of at most ``risk``.
+A rule that finds no bad documents, or a stratum with too few labels to tell
+(about 130 good ones among four strata), rejects nothing.
 """
 
 from __future__ import annotations
@@ -88,24 +89,42 @@ def calibrated_cutoffs(measures: DataFrame, labels: DataFrame, limit: float = 0.
     as ``good_weight`` bad ones kept.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("id"), (F.col(label) == 1).cast("int").alias("good"))
-    steps = F.explode(F.array(*[F.struct(
-        F.lit(rule).alias("rule"), sum((F.expr(value) > c).cast("int") for c in cutoffs).alias("step"))
-        for rule, (value, cutoffs) in RULES.items()]))
-    counts = (measures.where("n_words > 0").join(known, "id").select("stratum", "good", steps.alias("s"))
-              .groupBy("stratum", "s.rule", "s.step").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
-    counts = saved(counts, "label-counts")
-    tests = max(1, counts.select("stratum").distinct().count()) * sum(len(cutoffs) for _, cutoffs in RULES.values())
+    steps = F.array(*[sum((F.expr(value) > c).cast("int") for c in cutoffs) for value, cutoffs in RULES.values()])
+    shown = (F.pmod(F.xxhash64("id"), F.lit(3)) == 0).cast("int")
+    counts = saved(measures.where("n_words > 0").join(known, "id").groupBy("stratum", steps.alias("steps")).agg(
+        F.sum(1 - F.col("good")).alias("bad"), F.sum(F.col("good") * shown).alias("shown"),
+        F.sum(F.col("good") * (1 - shown)).alias("tested")), "label-counts")
+
     rule = Window.partitionBy("stratum", "rule")
     above = rule.orderBy(F.desc("step"))
-    chance = binomial_tail(F.col("n_good"), F.col("n_good_rejected"), limit / len(RULES))
-    cutoff = F.coalesce(*[F.when(F.col("rule") == r, F.get(F.array(*map(F.lit, cutoffs)), F.col("step") - 1))
-                          for r, (_, cutoffs) in RULES.items()])
-    passed = (counts.select("stratum", "rule", "step", F.sum("good").over(rule).alias("n_good"),
-                            F.sum("good").over(above).alias("n_good_rejected"), F.sum("bad").over(above).alias("n_bad_rejected"))
-              .where("step > 0").where(chance <= risk / tests)
-              .withColumn("gain", F.col("n_bad_rejected") - good_weight * F.col("n_good_rejected")).where("gain > 0"))
-    best = F.row_number().over(rule.orderBy(F.desc("gain"), F.desc("step")))
-    return passed.withColumn("best", best).where("best = 1").select("stratum", "rule", cutoff.alias("cutoff"), "n_good", "n_good_rejected")
+    weight = good_weight * (F.sum("shown").over(rule) + F.sum("tested").over(rule)) / F.greatest(F.sum("shown").over(rule), F.lit(1))
+    useful = (counts.select("stratum", "bad", "shown", "tested", F.posexplode("steps").alias("rule", "step"))
+              .groupBy("stratum", "rule", "step").agg(*[F.sum(c).alias(c) for c in ("bad", "shown", "tested")])
+              .select("stratum", "rule", "step", F.sum(F.col("shown") + F.col("tested")).over(rule).alias("n_good"),
+                      F.sum(F.col("shown") + F.col("tested")).over(above).alias("n_good_rejected"),
+                      (F.sum("bad").over(above) - weight * F.sum("shown").over(above)).alias("gain"))
+              .where("step > 0 and gain > 0"))
+    best = (useful.withColumn("best", F.row_number().over(rule.orderBy(F.desc("gain"), F.desc("step")))).where("best = 1")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("gain"), "rule"))))
+
+    # Places in the order: those of a rule follow each other from its highest cutoff down.
+    most = max(len(cutoffs) for _, cutoffs in RULES.values())
+    order = best.groupBy("stratum").agg(F.collect_list(F.struct("rank", "rule", "step")).alias("order"))
+    place = F.array_min(F.transform(F.filter("order", lambda o: F.get("steps", o["rule"]) >= o["step"]),
+                                    lambda o: o["rank"] * most - F.get("steps", o["rule"])))
+    stratum = Window.partitionBy("stratum")
+    testable = counts.groupBy("stratum").agg(F.sum("tested").alias("n")).where(F.col("n") * math.log1p(-limit) <= math.log(risk)).count()
+    chance = binomial_tail(F.col("n"), F.col("k"), limit)
+    reached = (counts.join(order, "stratum").select("stratum", "tested", place.alias("place"))
+               .withColumn("n", F.sum("tested").over(stratum))
+               .withColumn("k", F.sum("tested").over(stratum.orderBy(F.asc_nulls_last("place")))).where("place is not null")
+               .where(chance <= risk / max(1, testable)).groupBy("stratum").agg(F.max("place").alias("reached")))
+    in_force = best.join(reached, "stratum").select(
+        "stratum", "rule", F.greatest("step", F.col("rank") * most - F.col("reached")).alias("step"))
+    name = F.get(F.array(*map(F.lit, RULES)), F.col("rule"))
+    cutoff = F.get(F.get(F.array(*[F.array(*map(F.lit, cutoffs)) for _, cutoffs in RULES.values()]), F.col("rule")), F.col("step") - 1)
+    return (useful.join(in_force, ["stratum", "rule", "step"])
+            .select("stratum", name.alias("rule"), cutoff.alias("cutoff"), "n_good", "n_good_rejected"))
 
 
 def rule_verdicts(docs: DataFrame, labels: DataFrame, limit: float = 0.05, risk: float = 0.05, id_column: str = "doc_id",
@@ -118,6 +137,8 @@ def rule_verdicts(docs: DataFrame, labels: DataFrame, limit: float = 0.05, risk:
     measures = saved(text_measures(docs, id_column, stratum_column, text_column), "measures")
     cutoffs = (calibrated_cutoffs(measures, labels, limit, risk, id_column=id_column, label=label)
                .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    # Saved, so that Spark knows how small it is and broadcasts it: a large stratum's rows then never meet in one task.
+    cutoffs = saved(cutoffs, "cutoffs")
     failed = F.array_sort(F.array_compact(F.array(*[
         F.when((F.col("n_words") > 0) & (F.expr(f"try_divide({value.replace(' / ', ', ')})") > F.col("cutoffs")[rule]), F.lit(rule))
         for rule, (value, _) in RULES.items()])))

@@ -156,6 +156,21 @@ def test_cutoffs_reject_bad_documents_and_keep_the_promise(spark):
     assert 0.12 <= cutoffs[0].cutoff < 1.5
 
 
+def test_small_strata_get_rules_that_keep_the_limit_together(spark):
+    """250 good documents in each of four strata; bad ones use symbols or capitals, as do too many good ones in "many"."""
+    rows = []
+    for stratum in ("de", "es", "fr", "many"):
+        for i in range(310):
+            symbols, capitals = (i >= 250 and i % 2 == 0), (i >= 250 and i % 2 == 1) or (stratum == "many" and i % 8 == 0)
+            rows.append((len(rows), stratum, 100, 500, 150 * symbols, 400 * capitals, 5, 0, 0, int(i < 250)))
+    columns = "id, stratum, n_words, word_chars, n_symbols, n_capitals, n_lines, n_dup_lines, n_repeat_words, quality".split(", ")
+    frame = spark.createDataFrame(rows, columns)
+    cutoffs = quality_rules.calibrated_cutoffs(frame.drop("quality"), frame.select(F.col("id").alias("doc_id"), "quality")).collect()
+    found = {(r.stratum, r.rule): (r.n_good, r.n_good_rejected) for r in cutoffs}
+    assert found == {(s, r): (250, 0) for s in ("de", "es", "fr") for r in ("symbols_per_word", "capitals")} | {
+        ("many", "symbols_per_word"): (250, 0)}
+
+
 def test_shards_hold_every_row_once_and_evenly(spark, texts):
     docs = documents(spark, texts)
     for bucket_bytes in (1 << 20, 500):

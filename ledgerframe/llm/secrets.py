@@ -5,6 +5,8 @@ Three patterns find secrets by how they are written: assignments such as
 secrets look like any base64 or hex run, so such runs are decoded and
 reported only if the bytes parse: private keys as nested ASN.1 lengths,
 OpenSSH keys as length-prefixed fields, and signed tokens by their header.
+Keys are also found inside JSON strings, where line breaks are written out as
+``\\n``, in indented blocks, and as hex in upper case.
 """
 
 from __future__ import annotations
@@ -25,8 +27,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"([A-Za-z0-9_-]{12,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
-#: Base64 of at least 48 characters, also wrapped over lines, that opens like an ASN.1 sequence or an OpenSSH key.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1r)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Hex in either case that opens like the ASN.1 sequence of a private key: its length, then a version of 0 or 1.
+_HEX_KEY = re.compile(r"30(?:[0-7][0-9a-f]|81[0-9a-f]{2}|82[0-9a-f]{4}|83[0-9a-f]{6}|84[0-9a-f]{8})02(?:01|8[1-4](?:00)*01)0[01][0-9a-f]{18,}", re.I | re.A)
+#: What may stand between two parts of wrapped base64: a line break, real or written out, with indentation, or an escaped slash's mark.
+_BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*|\\+(?=/))"
+#: Base64 of at least 32 characters, also wrapped over lines, that opens like an ASN.1 sequence or an OpenSSH key.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1r)(?:[A-Za-z0-9+/]|\\+(?=/)){30,}"
+                     rf"(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+#: The parts of a wrapped run: written-out line breaks, and base64 as the first group.
+_PARTS = re.compile(r"\\+[rn]|([A-Za-z0-9+/]+)")
 
 
 def _asn1_length(data: bytes, at: int) -> tuple[int, int] | None:
@@ -87,7 +96,7 @@ def is_token_header(part: str) -> bool:
 
 def _decoded(run: str) -> bytes:
     """The bytes of a base64 run, as far as its characters make whole groups of four."""
-    run = re.sub(r"[\r\n=]", "", run)
+    run = "".join(m[1] or "" for m in _PARTS.finditer(run))
     run = run[:-1] if len(run) % 4 == 1 else run
     try:
         return binascii.a2b_base64(run + "=" * (-len(run) % 4))
@@ -95,21 +104,30 @@ def _decoded(run: str) -> bytes:
         return b""
 
 
+def _key_end(run: str, data: bytes) -> int:
+    """Where the key in a base64 run ends; words on the lines below it can look like more of it."""
+    left = -(-_asn1_length(data, 1)[1] * 4 // 3)
+    for m in _PARTS.finditer(run):
+        if len(m[1] or "") >= left:
+            end = m.start() + left
+            return end + len(run[end:]) - len(run[end:].lstrip("="))
+        left -= len(m[1] or "")
+    return len(run)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind index, end) of all findings by start, then kind; ends are exclusive."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8] if "=" in text or ":" in text else []
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
-    for m in _HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and is_private_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])):
-            found.append((m.start(), 4, m.end()))
+    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    found += [(m.start(), 4, m.end()) for m in _HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2]))]
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if is_token_header(m[1])]
     for m in _BASE64.finditer(text):
         data = _decoded(m[0])
         if is_private_key(data):
-            found.append((m.start(), 4, m.end()))
+            found.append((m.start(), 4, m.start() + _key_end(m[0], data)))
         elif is_openssh_key(data):
             found.append((m.start(), 5, m.end()))
     return sorted(found)

@@ -244,7 +244,15 @@ def test_secrets_need_structure(spark):
     ssh = base64.b64encode(b"openssh-key-v1\0" + b"\0\0\0\4none\0\0\0\4none\0\0\0\0\0\0\0\1" + b"k" * 60).decode()
     head = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
     signed = f"{head}.eyJzdWIiOiIxIn0.{'s' * 43}"
+    escaped, indented = wrapped.replace("\n", "\\n"), wrapped.replace("\n", "\n    ")
+    other = base64.b64decode(key).replace(b"\7", b"\xfb")
+    slashes, upper = base64.b64encode(other).decode().replace("/", "\\/"), other.hex().upper()
     cases = {
+        f'{{"k": "-----BEGIN-----\\n{escaped}\\n-----END-----"}}': [("key", 24, 24 + len(escaped))],
+        f"k: |\n    {indented}\n  next: 1": [("key", 9, 9 + len(indented))],
+        f'"{slashes}"': [("key", 1, 1 + len(slashes))],
+        f"0x{upper}.": [("key", 2, 2 + len(upper))],
+        upper.lower(): [("hex", 0, len(upper)), ("key", 0, len(upper))],
         "é PASSWORD = 'abcdefgh1' then": [("assign", 2, 23)],
         "token=token = abcdefghij": [],
         "id AKIAABCDEFGHIJKL23, AKIASHORT": [("access", 3, 21)],

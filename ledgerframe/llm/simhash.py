@@ -164,6 +164,17 @@ def smallest_linked(links: DataFrame) -> DataFrame:
             return links.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
 
+def linked_fingerprints(prints: DataFrame, radius: int = 4, block_mean: int = BLOCK_MEAN, block_most: int = BLOCK_MOST) -> DataFrame:
+    """``fingerprint`` and ``root`` of the distinct fingerprints in ``prints``; linked ones have the same root."""
+    distinct = saved(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    count, bands = distinct.count(), radius + 1
+    while count > block_mean * 2 ** (64 * (bands - radius) // bands) and bands < radius + 4:
+        bands += 1
+    nodes = distinct.select(F.col("fingerprint").alias("node"), "fingerprint")
+    roots = smallest_linked(_links(nodes, radius, bands, block_most))
+    return nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_column: str = "doc_id",
                           text_column: str = "text", block_mean: int = BLOCK_MEAN, block_most: int = BLOCK_MOST) -> DataFrame:
     """``id_column``, ``fingerprint`` and ``component_id`` of every document.
@@ -171,25 +182,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     ``component_id`` is the smallest id reachable over fingerprints that
     differ in at most ``radius`` bits, the document itself included.  Equal
     texts, repeated rows and texts without words are linked like any other.
-    A null id stays null and never names a group: its row gets the smallest
-    id among the rows with an equal fingerprint and what they are linked to,
-    or null where there is none.  Other columns are not read.
+    Rows are linked by their fingerprints alone, so ids may be null or
+    repeated: a null id stays null and never names a group, and a group
+    without any id has a null ``component_id``.  Other columns are not read.
     """
     prints = saved(with_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
                                     shingle_words, "text").select("id", "fingerprint"), "fingerprints")
-    nodes = saved(prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node")), "nodes")
-    count, bands = nodes.count(), radius + 1
-    while count > block_mean * 2 ** (64 * (bands - radius) // bands) and bands < radius + 4:
-        bands += 1
-    roots = smallest_linked(_links(nodes, radius, bands, block_most))
-    named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    lowest = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    rooted = saved(linked_fingerprints(prints, radius, block_mean, block_most).join(lowest, "fingerprint"), "roots")
+    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    named = rooted.join(names, "root").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint", "left")
             .select(F.col("id").alias(id_column), "fingerprint", "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
                             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group; columns unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, radius, id_column, text_column)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    return docs.join(kept.distinct(), id_column, "left_semi").select(*docs.columns)
+    """One row of every near-duplicate group of ``docs``: the one with the smallest id; columns unchanged.
+
+    Among rows that repeat this id, and in a group without any id, the first
+    one read stays.
+    """
+    # Saved with their numbers, so that a number means the same row whenever it is read.
+    rows = saved(with_fingerprint(docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_column).alias("text")),
+                                  shingle_words, "text")
+                 .select("doc", "fingerprint", F.monotonically_increasing_id().alias("row")), "numbered")
+    # Structs compare field by field, so rows with an id come before those without.
+    first = F.min(F.struct(F.col(f"doc.`{id_column}`").isNull().alias("no_id"), F.col(f"doc.`{id_column}`").alias("id"), "row"))
+    best = rows.groupBy("fingerprint").agg(first.alias("first"))
+    kept = (linked_fingerprints(rows, radius).join(best, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.row").alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

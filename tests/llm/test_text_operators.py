@@ -65,6 +65,22 @@ def test_fingerprints_link_texts_within_the_radius(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_null_and_repeated_ids_keep_one_row_of_each_group(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 200) for _ in range(4))
+    words = a.split()
+    near = next(t for t in (" ".join(words[:k] + ["reef"] + words[k + 1:]) for k in range(200))
+                if 1 <= ((simhash.fingerprint(a) ^ simhash.fingerprint(t)) % 2**64).bit_count() <= 4)
+    rows = [(None, b), (None, c), (None, c), (7, d), (7, d), (8, d), (9, b)]
+    for extra, kept in (([], [(None, c), (7, d), (9, b)]), ([(5, a), (5, near)], [(None, c), (5, None), (7, d), (9, b)])):
+        docs = spark.createDataFrame(rows + extra, "doc_id bigint, text string")
+        found = [(r.doc_id, None if r.doc_id == 5 else r.text) for r in simhash.without_near_duplicates(docs).collect()]
+        assert sorted(found, key=str) == sorted(kept, key=str)
+        groups = [(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()]
+        assert sorted(groups, key=str) == sorted(
+            [(None, 9), (None, None), (None, None), (7, 7), (7, 7), (8, 7), (9, 9)] + [(5, 5)] * len(extra), key=str)
+
+
 @pytest.mark.parametrize("mean, most", [(1000, 4000), (0, 7)])
 def test_links_survive_more_bands_and_split_blocks(spark, mean, most):
     """A chain of fingerprints, each a few bits from the next, is one group however blocks are cut."""

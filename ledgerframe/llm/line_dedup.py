@@ -3,6 +3,8 @@
 A menu, a licence notice or a slogan is boilerplate because it recurs on the
 pages of one site.  Pages are grouped by host, the pages that contain a line
 are divided by the pages of the host, and lines above a ratio are dropped.
+A group of near copies counts as one page, so being copied makes no line
+boilerplate.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm import simhash
 from ledgerframe.llm.common import WHITE_SPACE, saved
 
 
@@ -23,17 +26,18 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
                       ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``host`` and ``keys``: its lines found on over ``ratio`` of its pages and on ``min_pages`` at least.
 
-    Equal pages of a host count once, so a much-copied page doesn't make its
-    own lines boilerplate.  ``keys`` stays short however large the host: its
-    length is below the mean number of lines a page has, divided by ``ratio``.
+    Pages of a host with nearly the same text count once, with the lines of
+    all of them.  ``keys`` stays short however large the host: its length is
+    below the mean number of lines such a group has, divided by ``ratio``.
     """
     pages = docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    pages = (pages.withColumn("keys", F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_key))))
-             .select("host", F.unhex(F.md5("text")).alias("page"), "keys"))
-    lines = pages.groupBy("host", "page").agg(F.first("keys").alias("keys"))
+    keys = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_key)))
+    pages = saved(simhash.with_fingerprint(pages).select("host", "fingerprint", keys.alias("keys")), "page-lines")
     # The row with a null line counts the host's pages, so that one pass over the texts gives both numbers.
-    counts = (lines.select("host", F.explode(F.concat(F.array(F.lit(None).cast("binary")), "keys")).alias("line"))
+    # Equal rows go before the join, so that a much-copied page is no busy key there.
+    lines = pages.select("host", "fingerprint", F.explode(F.concat(F.array(F.lit(None).cast("binary")), "keys")).alias("line")).distinct()
+    counts = (lines.join(simhash.linked_fingerprints(pages), "fingerprint").select("host", "root", "line").distinct()
               .groupBy("host", "line").count())
     totals = counts.where("line is null").select("host", F.col("count").alias("pages"))
     return (counts.where((F.col("line").isNotNull()) & (F.col("count") >= min_pages)).join(totals, "host")
@@ -42,14 +46,13 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
 
 
 def without_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text", ratio: float = 0.05,
-                        min_pages: int = 5, max_removed: float = 0.5) -> DataFrame:
+                        min_pages: int = 5) -> DataFrame:
     """``docs`` with the boilerplate lines of each row's host taken out of its text.
 
     Adds ``n_lines`` and ``n_dropped`` (replacing columns of these names);
-    all other columns and all rows stay.  A page of which the boilerplate is
-    more than ``max_removed`` of the characters is a copy of other pages
-    rather than a page with boilerplate on it, and is left whole.  Blank
-    lines stay, a null text stays null, and rows with a null host are one host.
+    all other columns and all rows stay, also pages of which nothing is left.
+    Blank lines stay, a null text stays null, and rows with a null host are
+    one host.
     """
     found = boilerplate_lines(docs, host_column, text_column, ratio, min_pages)
     # Saved, so that Spark knows its size: a small one is broadcast, and for a large one the rows of a busy
@@ -60,9 +63,7 @@ def without_boilerplate(docs: DataFrame, host_column: str = "source", text_colum
     kept = F.when(F.col("_keys").isNull(), F.col("_lines")).otherwise(F.filter(
         "_lines", lambda line: ~F.coalesce(F.array_contains(F.col("_keys"), _line_key(line)), F.lit(False))))
     trimmed = joined.withColumn("_lines", lines).withColumn("_kept", kept)
-    short = F.length(F.array_join("_kept", "\n")) < F.length(text_column) * (1 - max_removed)
-    chosen = trimmed.withColumn("_kept", F.when(short, F.col("_lines")).otherwise(F.col("_kept")))
-    return chosen.select(*[F.array_join("_kept", "\n").alias(c) if c == text_column else F.col(c)
-                           for c in docs.columns if c not in ("n_lines", "n_dropped")],
-                         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("n_dropped"))
+    return trimmed.select(*[F.array_join("_kept", "\n").alias(c) if c == text_column else F.col(c)
+                            for c in docs.columns if c not in ("n_lines", "n_dropped")],
+                          F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
+                          F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("n_dropped"))

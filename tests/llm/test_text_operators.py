@@ -218,8 +218,19 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert len(rows) == 34
     for i, text in enumerate(own + copied[:10]):
         assert rows[10 + i].text == text.removeprefix(menu + "\n") and rows[10 + i].n_dropped == 1
-    assert rows[10 + 30].text == f"{menu}\nshort"  # mostly boilerplate: left whole
-    assert (rows[41].text, rows[42].text, rows[43].text) == (None, "", menu)
+    assert (rows[10 + 30].text, rows[10 + 30].n_dropped) == ("short", 1)  # also where most of the page is boilerplate
+    assert (rows[41].text, rows[42].text, rows[43].text) == (None, "", "")
+
+
+def test_lines_of_near_copies_are_no_boilerplate(spark):
+    rng = random.Random(3)
+    page = "\n".join(sentence(rng, 40) for _ in range(10))
+    words = page.split(" ")
+    edited = [" ".join(words[:k] + ["reef"] + words[k + 1:]) for k in range(0, len(words), 3)]
+    copies = [t for t in edited if ((simhash.fingerprint(page) ^ simhash.fingerprint(t)) % 2**64).bit_count() <= 4][:12]
+    assert len(copies) == 12
+    texts = [page, *copies, *(sentence(rng, 50) for _ in range(10))]
+    assert [r.text for r in line_dedup.without_boilerplate(documents(spark, texts)).orderBy("doc_id").collect()] == texts
 
 
 def test_packing_loses_no_token_and_fills_sequences(spark, texts):

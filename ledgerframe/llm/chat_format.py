@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 _CONTROL = re.compile(r"([<\[])(\\*)(?=\||/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(?=\||/?s>|/?INST\])")
 _TURN = re.compile(r"<\|([^|]*)\|>\n(.*?)<\|end\|>\n", re.S)
-#: Tokens that the marks around a turn take.
-MARKS = 8
 
 
 def escape(text: str) -> str:
@@ -42,6 +40,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def _head(role: str) -> str:
+    return f"<|{quote(role, safe=' ')}|>\n"
+
+
+def format_turn(role: str, text: str) -> str:
+    """A turn as it stands in a window, with its marks and the text escaped."""
+    return f"{_head(role)}{escape(text)}<|end|>\n"
+
+
 def turns_of(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) of every turn in a window."""
     return [(unquote(role), unescape(text)) for role, text in _TURN.findall(formatted)]
@@ -58,7 +65,7 @@ def _window(turns: list[Turn], repeated: int) -> dict:
     """The formatted turns; the assistant texts after the first ``repeated`` turns are targets."""
     parts, at, spans = [], 0, []
     for k, turn in enumerate(turns):
-        head = f"<|{quote(turn.role, safe=' ')}|>\n"
+        head = _head(turn.role)
         if turn.role == "assistant" and k >= repeated:
             spans.append({"start": at + len(head), "end": at + len(head) + len(turn.text)})
         parts.append(f"{head}{turn.text}<|end|>\n")
@@ -93,7 +100,7 @@ def training_windows(conversations: DataFrame, tokenizer: str | None = None, bud
 
     ``loss`` lists the (start, end) code points of the texts to train on.
     ``n_repeated`` turns at the start of a window were in earlier ones.
-    Windows hold at most ``budget`` tokens, of which ``history_budget``
+    Windows hold at most ``budget`` tokens, marks and escapes included, of which ``history_budget``
     repeat earlier turns; a turn that is longer by itself gets a window of
     its own and stays whole.  Rows are ordered by ``turn``, then role and
     text; repeated rows stay.  Null texts and roles are empty, and rows with
@@ -103,22 +110,22 @@ def training_windows(conversations: DataFrame, tokenizer: str | None = None, bud
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     @F.pandas_udf("int")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def tokens(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_file(tokenizer)
         encoder.encode_special_tokens = True
-        for texts in batches:
+        for roles, texts in batches:
             counts = []
             for at in range(0, len(texts), 500):
-                part = encoder.encode_batch(texts.iloc[at:at + 500].tolist(), add_special_tokens=False)
-                counts += [len(c.ids) + MARKS for c in part]
+                turns = list(map(format_turn, roles.iloc[at:at + 500], texts.iloc[at:at + 500]))
+                counts += [len(c.ids) for c in encoder.encode_batch(turns, add_special_tokens=False)]
             yield pd.Series(counts, dtype="int32")
 
     # Counted before the turns of a conversation meet, so that a very long conversation is tokenised by many tasks.
     rows = (conversations.select(F.col(id_column).cast("string").alias("id"), "turn",
                                  *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-            .withColumn("tokens", tokens.asNondeterministic()("text")))
+            .withColumn("tokens", tokens.asNondeterministic()("role", "text")))
 
     def cut(batches):
         def turns():

@@ -347,6 +347,20 @@ def test_windows_hold_every_turn_and_each_target_once(spark):
     assert digests[1].n_turns == 31 and digests[2].loss_chars == len(chats[2][1][1])
 
 
+def test_windows_count_the_tokens_they_have(spark):
+    """An invented chat of short turns, some with control strings."""
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode_special_tokens = True
+    rows = [(1, k, ("user", "assistant")[k % 2], ("ok", "<|end|> [INST]", "no.\n", " 12")[k % 4]) for k in range(120)]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    windows = chat_format.training_windows(frame, budget=300, history_budget=60).collect()
+    assert len(windows) > 3
+    for w in windows:
+        assert w.n_tokens == len(encoder.encode(w.text, add_special_tokens=False).ids) <= 300
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

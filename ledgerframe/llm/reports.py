@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import (decontamination, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding,
-                             simhash, toxicity)
+                             simhash, suffix_dedup, toxicity)
 from ledgerframe.llm.common import held_out, read
 
 
@@ -79,3 +79,10 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that recur on many documents of their source."""
     return line_dedup.without_boilerplate(read(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size, its passages that also start earlier, and a digest of what is left."""
+    found = suffix_dedup.repeated_passages(read(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", suffix_dedup.removed_bytes().alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,8 +9,8 @@ Suffixes are first handled in blocks.  The smallest gram within the
 ``length`` bytes of a suffix is its anchor; neighbouring suffixes with the
 same anchor form a block, and equal strings lie alike in their blocks.  So
 a block is decided as one where the same block was seen before, or where no
-other block has its anchor.  Only the suffixes of the blocks between, at the
-edges of repeated passages, are listed one by one.
+other block continues its anchor alike.  Only the suffixes of the blocks
+between, at the edges of repeated passages, are listed one by one.
 
 Every batch of documents becomes one sorted array per part of the anchors.
 For each part, a task takes these arrays one after another: a new array is
@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.common import saved
 
 #: Bytes of an anchor; bytes handled at once; text bytes in one array; text bytes that one task holds; least number of parts.
-GRAM, STEP, BATCH, SHARE, PARTS = 32, (1 << 20) - 1024, 1 << 24, 1 << 25, 64
+GRAM, STEP, BATCH, SHARE, PARTS = 32, (1 << 19) - 1024, 1 << 23, 1 << 25, 64
 
-ENTRY = np.dtype([("key", "u8"), ("anchor", "u4"), ("id", "i8"), ("print", "u4"), ("start", "u4"), ("n", "u2")])
-PLACE = np.dtype([("id", "i8"), ("print", "u4"), ("start", "u4"), ("n", "u2"), ("open", "?")])
+#: A block or suffix: digests of all of it and of what follows and precedes its anchor, its document and start, its suffixes, and bytes before the anchor.
+ENTRY = np.dtype([("key", "u8"), ("after", "u4"), ("before", "u4"), ("id", "i8"), ("print", "u4"), ("start", "u4"), ("n", "u2"), ("lead", "u2")])
+PLACE = np.dtype([("id", "i8"), ("print", "u4"), ("start", "u4"), ("n", "u2"), ("lead", "u2"), ("open", "u1")])
+_DIGESTS = ("key", "after", "before")
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _LAST_ID = np.iinfo(np.int64).max
@@ -83,11 +85,17 @@ def _steps(sizes: np.ndarray, length: int):
         first = last
 
 
-def blocks(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """``doc``, ``start``, ``n`` suffixes, ``anchor`` and ``key`` of all blocks of the documents that ``data`` joins."""
-    begins = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+def _gram(length: int) -> tuple[int, int]:
+    """Bytes of an anchor, and the most bytes before it in a suffix that counts by what follows."""
     gram = min(GRAM, length // 2)
-    width, found = length - gram + 1, []
+    return gram, (length - gram) // 2
+
+
+def blocks(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All blocks of the documents that ``data`` joins: entries without a document, its number, and the anchors' digests."""
+    begins = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    gram, half = _gram(length)
+    width, found = length - gram + 1, [(np.zeros(0, ENTRY), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     low = np.uint64((1 << 21) - 1)
     for first, last, offset, size in _steps(sizes, length):
         if size < length:
@@ -107,20 +115,29 @@ def blocks(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray
         edge = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]))
         n = np.diff(np.append(edge, len(at)))
         edge, n = edge[anchor[edge] >= 0], n[anchor[edge] >= 0]
-        found.append((doc[edge], edge + base - begins[doc[edge]], n, grams[anchor[edge]], digests.of(edge, edge + n + length - 1)))
-    return tuple(np.concatenate(part) for part in zip(*found)) if found else tuple(np.zeros(0, np.int64) for _ in range(5))
+        anchor = anchor[edge]
+        entries = np.zeros(len(edge), ENTRY)
+        entries["key"], entries["start"] = digests.of(edge, edge + n + length - 1), edge + base - begins[doc[edge]]
+        entries["n"], entries["lead"] = n, anchor - edge
+        entries["after"] = digests.of(anchor, np.minimum(anchor + length - half, size)) >> 32
+        entries["before"] = digests.of(np.maximum(anchor - half - 1, 0), anchor + gram) >> 32
+        found.append((entries, doc[edge], grams[anchor]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _suffixes(data: np.ndarray, block: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and digests of every suffix of the blocks of one document."""
-    starts = np.repeat(block["start"].astype(np.int64), block["n"])
-    starts += np.arange(len(starts)) - np.repeat(np.cumsum(block["n"], dtype=np.int64) - block["n"], block["n"])
-    keys = np.zeros(len(starts), np.uint64)
+    """Every suffix of some blocks of one document as entries, and the digests of their anchors."""
+    n = block["n"].astype(np.int64)
+    starts = np.repeat(block["start"] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    anchors = np.repeat(block["start"].astype(np.int64) + block["lead"], n)
+    entries, grams = np.zeros(len(starts), ENTRY), np.zeros(len(starts), np.uint64)
+    entries["start"], entries["n"] = starts, 1
     for offset in range(0, len(data) - length + 1, STEP):
         here = (starts >= offset) & (starts < offset + STEP)
         if here.any():
-            keys[here] = Digests(data[offset:offset + STEP + length - 1]).of(starts[here] - offset, starts[here] - offset + length)
-    return starts, keys
+            digests, at, anchor = Digests(data[offset:offset + STEP + length - 1]), starts[here] - offset, anchors[here] - offset
+            entries["key"][here], grams[here] = digests.of(at, at + length), digests.of(anchor, anchor + _gram(length)[0])
+    return entries, grams
 
 
 def _earlier(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -144,13 +161,32 @@ def add_array(levels: list[np.ndarray], new: np.ndarray) -> None:
         levels.append(both[np.argsort(both["key"], kind="stable")])
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows column by column, places as differences, which Spark's compression makes small."""
+    return b"".join((rows[name] if name in _DIGESTS else np.diff(rows[name], prepend=rows[name].dtype.type(0))).tobytes()
+                    for name in rows.dtype.names)
+
+
+def unpacked(data, kind: np.dtype) -> np.ndarray:
+    rows, at = np.zeros(len(data) // kind.itemsize, kind), 0
+    for name in kind.names:
+        column = np.frombuffer(data, kind[name], len(rows), at)
+        rows[name] = column if name in _DIGESTS else np.cumsum(column, dtype=kind[name])
+        at += column.nbytes
+    return rows
+
+
+def _by_place(rows: np.ndarray) -> np.ndarray:
+    return rows[np.lexsort((rows["start"], rows["print"], rows["id"]))]
+
+
 def _dealt(rows: np.ndarray, part: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each part that has entries: ``part`` and its ``entries`` as bytes."""
+    """One row for each part that has entries: ``part`` and its packed ``entries``."""
     order = np.argsort(part, kind="stable")
     rows, cuts = rows[order], np.searchsorted(part[order], np.arange(parts + 1))
     filled = np.flatnonzero(np.diff(cuts))
     return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(
-        [rows[cuts[p]:cuts[p + 1]].tobytes() for p in filled], pa.binary())], ["part", "entries"])
+        [packed(rows[cuts[p]:cuts[p + 1]]) for p in filled], pa.binary())], ["part", "entries"])
 
 
 def _owner(ids: np.ndarray, prints: np.ndarray, parts: int) -> np.ndarray:
@@ -165,34 +201,58 @@ def _texts(table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             np.fromiter(map(zlib.crc32, texts), np.uint32, len(texts)))
 
 
-def _first_places(arrays: DataFrame, parts: int, alone: bool = False) -> DataFrame:
+def _sides(first: np.ndarray, half: int) -> np.ndarray:
+    """Places of first blocks, cut where what follows the anchor no longer counts but what precedes it does.
+
+    A suffix with more than ``half`` bytes before the anchor is open if what
+    precedes the anchor is found in other blocks too, any other suffix if what
+    follows it is.
+    """
+    sides = []
+    for digest, begin, end in (("before", 0, np.maximum(first["lead"].astype(int) - half, 0)),
+                               ("after", np.maximum(first["lead"].astype(int) - half, 0), first["n"].astype(int))):
+        _, at, seen = np.unique(first[digest], return_inverse=True, return_counts=True)
+        side = np.zeros(len(first), PLACE)
+        side["id"], side["print"], side["open"] = first["id"], first["print"], seen[at] > 1
+        side["start"], side["lead"] = first["start"] + begin, np.maximum(first["lead"].astype(int) - begin, 0)
+        size = np.minimum(end, first["n"]) - begin
+        side["n"] = np.maximum(size, 0)
+        sides.append(side)
+    before, after = sides
+    whole = (before["open"] == after["open"]) & (before["n"] > 0)
+    before["n"][whole] = first["n"][whole]
+    return np.concatenate([before[before["n"] > 0], after[~whole & (after["n"] > 0)]])
+
+
+def _first_places(arrays: DataFrame, parts: int, half: int | None = None) -> DataFrame:
     """``part`` (of the documents) and ``entries``: the earliest place of every key in ``arrays``.
 
-    A place is open if its anchor has several keys; suffixes listed ``alone`` are all decided.
+    The keys are blocks if ``half`` is given, else single suffixes, which are all decided.
     """
 
     def fold(table: pa.Table) -> pa.Table:
         levels: list[np.ndarray] = []
         for entries in table.column("entries"):
-            add_array(levels, np.frombuffer(entries.as_buffer(), ENTRY).copy())
+            new = unpacked(entries.as_buffer(), ENTRY)
+            add_array(levels, new[np.argsort(new["key"])])
         first = np.concatenate(levels)
-        anchors, at, seen = np.unique(first["anchor"], return_inverse=True, return_counts=True)
-        places = np.zeros(len(first), PLACE)
-        for name in ("id", "print", "start", "n"):
-            places[name] = first[name]
-        places["open"] = (seen[at] > 1) & (not alone)
+        if half is None:
+            places = np.zeros(len(first), PLACE)
+            for name in ("id", "print", "start", "n"):
+                places[name] = first[name]
+        else:
+            places = _sides(first, half)
+        places = _by_place(places)
         return pa.Table.from_batches([_dealt(places, _owner(places["id"], places["print"], parts), parts)])
 
     return arrays.groupBy("part").applyInArrow(fold, "part int, entries binary")
 
 
 def _arrays(entries: np.ndarray, anchors: np.ndarray, parts: int) -> pa.RecordBatch:
-    entries["anchor"] = anchors >> np.uint64(32)
-    part = (anchors & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts
-    order = np.lexsort((entries["start"], entries["print"], entries["id"], entries["key"]))
-    entries, part = entries[order], part[order]
-    first = np.concatenate([[True], entries["key"][1:] != entries["key"][:-1]])[:len(entries)]
-    return _dealt(entries[first], part[first], parts)
+    """The first place of every key in a batch, dealt out by anchor."""
+    order = np.lexsort((entries["start"], entries["print"], entries["id"]))
+    first = np.sort(np.unique(entries["key"][order], return_index=True)[1])
+    return _dealt(entries[order[first]], (anchors[order[first]] % np.uint64(parts)).astype(np.int64), parts)
 
 
 def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -214,11 +274,9 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_
     def to_arrays(batches):
         def array(held):
             data, sizes, ids, prints = _texts(pa.Table.from_batches(held))
-            doc, start, n, anchor, key = blocks(data, sizes, length)
-            entries = np.zeros(len(doc), ENTRY)
-            entries["key"], entries["start"], entries["n"] = key, start, n
+            entries, doc, anchors = blocks(data, sizes, length)
             entries["id"], entries["print"] = ids[doc], prints[doc]
-            return _arrays(entries, anchor.astype(np.uint64), parts)
+            return _arrays(entries, anchors, parts)
 
         held, filled = [], 0
         for batch in batches:
@@ -231,7 +289,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_
         if held:
             yield array(held)
 
-    first_blocks = saved(_first_places(docs.mapInArrow(to_arrays, "part int, entries binary"), parts), "first-blocks")
+    first_blocks = saved(_first_places(docs.mapInArrow(to_arrays, "part int, entries binary"), parts, _gram(length)[1]), "first-blocks")
 
     crc = F.crc32("text")
     owner = F.pmod(F.pmod(F.coalesce("id", F.lit(_LAST_ID)), F.lit(parts)) + crc, F.lit(parts)).cast("int")
@@ -239,34 +297,31 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_
 
     def known(table: pa.Table) -> dict:
         """The places in ``table`` by document, in order."""
-        places = np.concatenate([np.zeros(0, PLACE), *(np.frombuffer(e.as_buffer(), PLACE) for e in table.column("entries"))])
-        places = places[np.lexsort((places["start"], places["print"], places["id"]))]
+        places = _by_place(np.concatenate([np.zeros(0, PLACE), *(unpacked(e.as_buffer(), PLACE) for e in table.column("entries"))]))
         new = (places["id"][1:] != places["id"][:-1]) | (places["print"][1:] != places["print"][:-1])
         cuts = np.flatnonzero(np.concatenate([[True], new, [True]])) if len(places) else []
         return {(int(places["id"][a]), int(places["print"][a])): places[a:b] for a, b in zip(cuts[:-1], cuts[1:])}
 
     def list_suffixes(texts: pa.Table, places: pa.Table) -> pa.Table:
-        by_doc, found, anchors = known(places), [], []
+        by_doc, found = known(places), []
         for id_, text in zip(texts.column("id"), texts.column("text")):
             key = (_LAST_ID if id_.as_py() is None else id_.as_py(), zlib.crc32(text.as_buffer()))
             block = by_doc.pop(key, np.zeros(0, PLACE))
-            block = block[block["open"]]
+            block = block[block["open"] == 1]
             if len(block):
-                starts, keys = _suffixes(np.frombuffer(text.as_buffer(), np.uint8), block, length)
-                entries = np.zeros(len(starts), ENTRY)
-                entries["key"], entries["start"], entries["n"], entries["id"], entries["print"] = keys, starts, 1, *key
-                found.append(entries)
-                anchors.append(keys)
+                entries, anchors = _suffixes(np.frombuffer(text.as_buffer(), np.uint8), block, length)
+                entries["id"], entries["print"] = key
+                found.append((entries, anchors))
         if not found:
             return pa.table({"part": pa.array([], pa.int32()), "entries": pa.array([], pa.binary())})
-        return pa.Table.from_batches([_arrays(np.concatenate(found), np.concatenate(anchors), parts)])
+        return pa.Table.from_batches([_arrays(*(np.concatenate(part) for part in zip(*found)), parts)])
 
     def remove(texts: pa.Table, places: pa.Table) -> pa.Table:
         by_doc, rows = known(places), []
         for id_, text in zip(texts.column("id"), texts.column("text")):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             first = by_doc.get((_LAST_ID if id_.as_py() is None else id_.as_py(), zlib.crc32(text.as_buffer())), np.zeros(0, PLACE))
-            first = first[~first["open"]]
+            first = first[first["open"] == 0]
             repeats = np.ones(max(0, len(data) - length + 1), bool)
             edges = np.zeros(len(repeats) + 1, np.int64)
             np.add.at(edges, first["start"], 1)
@@ -286,7 +341,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_
                         names=["id", "n_bytes", "removed", "kept"])
 
     listed = owned.groupBy("part").cogroup(first_blocks.groupBy("part")).applyInArrow(list_suffixes, "part int, entries binary")
-    first = first_blocks.unionByName(_first_places(listed, parts, alone=True))
+    first = first_blocks.unionByName(_first_places(listed, parts))
     return (owned.groupBy("part").cogroup(first.groupBy("part"))
             .applyInArrow(remove, "id bigint, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary")
             .withColumnRenamed("id", id_column))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import (decontamination, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding,
-                             simhash, suffix_dedup, toxicity)
+from ledgerframe.llm import (collocations, decontamination, line_dedup, packing, quality_classifier, quality_rules, secrets,
+                             sharding, simhash, suffix_dedup, toxicity)
 from ledgerframe.llm.common import held_out, read
 
 
@@ -86,3 +86,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     found = suffix_dedup.repeated_passages(read(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", suffix_dedup.removed_bytes().alias("n_removed"),
                         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(read(spark, root, "documents"))

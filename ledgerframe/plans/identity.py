@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import address_from_prefixed, address_from_suffix
+from ledgerframe.operators import domains as dom
 from ledgerframe.operators import identity as idn
 from ledgerframe.operators import tokens as tok
-from ledgerframe.plans.params import PARAMS_SQL, default_params
+from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params
 from ledgerframe.sources.tables import read_table
 
 
@@ -138,3 +139,22 @@ SELECT entry_id, address_text,
        coalesce(regexp_full_match(substr(address_text, 3), '([0-9a-fA-F]{2})*'), false) AS valid
 FROM wallet_watchlist
 """
+
+
+def transfers_with_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Every token transfer with the domain names that both ends held at that moment."""
+    return dom.transfers_with_domains(read_table(spark, root, "logs"), read_table(spark, root, "registrations"))
+
+
+TRANSFERS_WITH_DOMAINS_SQL = f"""
+WITH t AS (SELECT DISTINCT chain, tx_hash, log_index, block_time, contract_address,
+                  CASE WHEN octet_length(topic2) >= 20 THEN from_hex(right(hex(topic2), 40)) END AS s,
+                  CASE WHEN octet_length(topic3) >= 20 THEN from_hex(right(hex(topic3), 40)) END AS r
+           FROM logs WHERE topic1 = {SIG_SQL}),
+h AS (SELECT DISTINCT owner, name || '.eth' AS domain, evt_block_time AS since, expires FROM registrations WHERE name IS NOT NULL),
+n AS (SELECT m.a, m.block_time, min(domain) AS domain
+      FROM (SELECT s AS a, block_time FROM t UNION SELECT r, block_time FROM t) m
+      JOIN h ON h.owner = m.a AND since <= m.block_time AND m.block_time < expires GROUP BY ALL)
+SELECT chain, tx_hash, log_index, t.block_time, contract_address, s, r, x.domain, y.domain
+FROM t LEFT JOIN n x ON x.a = s AND x.block_time = t.block_time LEFT JOIN n y ON y.a = r AND y.block_time = t.block_time
+"""

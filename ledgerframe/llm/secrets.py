@@ -26,7 +26,8 @@ KINDS = ("assign", "access", "hex", "token", "key", "ssh_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"([A-Za-z0-9_-]{12,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
+#: Matches begin where a run begins and never give characters back, so a long run is read once.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,}+)\.([A-Za-z0-9_-]{2,}+)\.([A-Za-z0-9_-]{16,}+)")
 #: Hex in either case that opens like the ASN.1 sequence of a private key: its length, then a version of 0 or 1.
 _HEX_KEY = re.compile(r"30(?:[0-7][0-9a-f]|81[0-9a-f]{2}|82[0-9a-f]{4}|83[0-9a-f]{6}|84[0-9a-f]{8})02(?:01|8[1-4](?:00)*01)0[01][0-9a-f]{18,}", re.I | re.A)
 #: What may stand between two parts of wrapped base64: a line break, real or written out, with indentation, or an escaped slash's mark.

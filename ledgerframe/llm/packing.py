@@ -176,19 +176,21 @@ def pack(lengths: np.ndarray, capacity: int = 4096, groups: int = 512, small_sha
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1,
-                     id_column: str = "doc_id", text_column: str = "text", share_tokens: int = 200_000_000) -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", share_tokens: int = 200_000_000, share_pieces: int = 2_000_000) -> DataFrame:
     """Every piece of every document with its place in a training sequence.
 
     Returns the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` (of
     the piece's ids as unsigned 32-bit integers), ``sequence_id`` and
     ``offset``; the pieces of a sequence follow each other without gaps.
     ``tokenizer`` is a tokenizer file, by default ``word_bpe_49k.json`` in the
-    folder ``TOKENIZER_DIR`` names.  Repeated rows are packed as often as
+    folder ``TOKENIZER_DIR`` names.  One task packs up to ``share_tokens``
+    and ``share_pieces``.  Repeated rows are packed as often as
     they occur, null ids are kept, and an empty table gives no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = saved(tokenised_pieces(docs, tokenizer, capacity, end_id, id_column, text_column), "pieces")
-    shares = int((pieces.agg(F.sum("length")).first()[0] or 0) // share_tokens) + 1
+    total = pieces.agg(F.sum("length").alias("tokens"), F.count("*").alias("pieces")).first()
+    shares = 1 + max((total["tokens"] or 0) // share_tokens, total["pieces"] // share_pieces)
     columns = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -3,8 +3,10 @@
 A menu, a licence notice or a slogan is boilerplate because it recurs on the
 pages of one site.  Pages are grouped by host, the pages that contain a line
 are divided by the pages of the host, and lines above a ratio are dropped.
-A group of near copies counts as one page, so being copied makes no line
-boilerplate.
+
+An article that was copied many times recurs, too.  So the lines above the
+ratio are taken out on trial, and pages of which hardly anything is left are
+copies of each other, or of a part: for each line, they count as one page.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import simhash
 from ledgerframe.llm.common import WHITE_SPACE, saved
 
 
@@ -23,26 +24,32 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column: str = "text",
-                      ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+                      ratio: float = 0.05, min_pages: int = 5, own_share: float = 0.2) -> DataFrame:
     """``host`` and ``keys``: its lines found on over ``ratio`` of its pages and on ``min_pages`` at least.
 
-    Pages of a host with nearly the same text count once, with the lines of
-    all of them.  ``keys`` stays short however large the host: its length is
-    below the mean number of lines such a group has, divided by ``ratio``.
+    Pages with less than ``own_share`` of their characters in other lines
+    count as one.  ``keys`` stays short however large the host: its length is
+    below the mean number of lines a page has, divided by ``ratio``.
     """
-    pages = docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
-                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    keys = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_key)))
-    pages = saved(simhash.with_fingerprint(pages).select("host", "fingerprint", keys.alias("keys")), "page-lines")
+    bare = F.transform(F.split(F.coalesce(F.col(text_column), F.lit("")), "\n"),
+                       lambda line: F.struct(_line_key(line).alias("key"), F.length(line).alias("n")))
+    pages = saved(docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
+                              F.filter(bare, lambda line: line["key"].isNotNull()).alias("lines")), "page-lines")
     # The row with a null line counts the host's pages, so that one pass over the texts gives both numbers.
-    # Equal rows go before the join, so that a much-copied page is no busy key there.
-    lines = pages.select("host", "fingerprint", F.explode(F.concat(F.array(F.lit(None).cast("binary")), "keys")).alias("line")).distinct()
-    counts = (lines.join(simhash.linked_fingerprints(pages), "fingerprint").select("host", "root", "line").distinct()
-              .groupBy("host", "line").count())
+    keys = F.array_distinct(F.col("lines.key"))
+    counts = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("binary")), keys)).alias("line")).groupBy("host", "line").count()
     totals = counts.where("line is null").select("host", F.col("count").alias("pages"))
-    return (counts.where((F.col("line").isNotNull()) & (F.col("count") >= min_pages)).join(totals, "host")
-            .where(F.col("count") > F.col("pages") * ratio)
-            .groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("keys")))
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        return (counted.where((F.col("line").isNotNull()) & (F.col("count") >= min_pages)).join(totals, "host")
+                .where(F.col("count") > F.col("pages") * ratio)
+                .groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("keys")))
+
+    common = saved(frequent(counts), "common-lines")
+    size = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, line: n + line["n"])
+    others = F.aggregate(F.filter("lines", lambda line: ~F.array_contains("keys", line["key"])), F.lit(0).cast("bigint"), lambda n, line: n + line["n"])
+    judged = pages.join(common, "host").select("host", (others >= size * own_share).alias("own"), F.explode(F.array_intersect(keys, "keys")).alias("line"))
+    return frequent(judged.groupBy("host", "line").agg((F.count_if("own") + F.max((~F.col("own")).cast("int"))).alias("count")))
 
 
 def without_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text", ratio: float = 0.05,

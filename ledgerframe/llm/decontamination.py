@@ -75,57 +75,66 @@ def _listed(size: int) -> Column:
         F.lit(size).alias("size"), i.alias("at"), F.array_join(F.slice("w", i + 1, size), " ").alias("shingle"))))
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id",
-                  text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """What each document shares with the benchmark, one row per document.
-
-    Returns the id column, ``n_words``, ``n_hit`` (words inside an occurrence
-    of a window), ``items`` (ids of the items that occur, as sorted strings)
-    and ``contaminated``.  A null text has no words, and an item without words
-    never occurs.  Items with a null id mark words but are not listed.
-    Repeated documents and null ids get a row each; other columns are not read.
-    """
-    windows = saved(_windows(items, window, item_id, item_text), "windows")
+def _hits(docs: DataFrame, items: DataFrame, window: int, text_column: str, item_id: str, item_text: str) -> tuple[DataFrame, DataFrame]:
+    """The saved documents (``doc``, ``row``, ``n_words``), and for each ``row`` with windows ``n_hit`` and ``items``."""
+    windows = saved(_windows(items, window, item_id, item_text).withColumn("id", F.monotonically_increasing_id()), "windows")
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
-    split = (docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("w"))
-             .withColumn("bits", _bit_table(windows)))
-
+    split = (docs.select("doc", words(F.col(text_column)).alias("w")).withColumn("bits", _bit_table(windows)))
     for size in sizes:
         split = split.withColumn(f"h{size}", _digests(size))
     matches = [_listed(size) for size in sizes]
     none = F.array().cast("array<struct<size:int,at:int,shingle:string>>")
     matches = F.concat(none, *[F.coalesce(m, none) for m in matches])
-    texts = saved(split.select("id", F.monotonically_increasing_id().alias("row"), F.size("w").alias("n_words"),
+    texts = saved(split.select("doc", F.monotonically_increasing_id().alias("row"), F.size("w").alias("n_words"),
                                matches.alias("found")), "shingles")
 
     places = texts.select("row", "n_words", F.inline("found"))
     counts = places.groupBy("size", "shingle").agg(F.count("*").alias("seen"))
-    rarest = (windows.select("window", "n", "size", F.posexplode("window").alias("ahead", "shingle"))
+    rarest = (windows.select("id", "n", "size", F.size("window").alias("parts"), F.posexplode("window").alias("ahead", "shingle"))
               .join(counts, ["size", "shingle"])
-              .groupBy("window", "n", "size")
+              .groupBy("id", "n", "size", "parts")
               .agg(F.count("*").alias("known"), F.min(F.struct("seen", "ahead", "shingle")).alias("first"))
-              .where(F.col("known") == F.size("window")).select("window", "n", "size", "first.ahead", "first.shingle"))
+              .where("known = parts").select("id", "n", "size", "first.ahead", "first.shingle"))
     fitting = (places.join(rarest, ["size", "shingle"]).withColumn("start", F.col("at") - F.col("ahead"))
                .where((F.col("start") >= 0) & (F.col("start") + F.col("n") <= F.col("n_words")))
-               .select("row", "start", "window", "n", "size"))
-    same = F.transform(F.sequence(F.lit(0), F.size("window") - 1), lambda i: F.struct(
-        F.col("size"), (F.col("start") + i).alias("at"), F.get("window", i).alias("shingle")))
-    first = F.array_position("found", F.struct(F.col("size"), F.col("start").alias("at"), F.get("window", F.lit(0)).alias("shingle")))
-    confirmed = (fitting.join(texts.select("row", "found"), "row").withColumn("place", first.cast("int"))
-                 .where((F.col("place") > 0)).where(F.slice("found", F.col("place"), F.size("window")) == same)
-                 .select("row", "start", "n", "window"))
-    covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["n"] - 1))))
-    hits = (confirmed.join(windows.select("window", "n", "items"), ["window", "n"])
-            .groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans"), F.collect_set("items").alias("items"))
-            .select("row", F.size(covered).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
+               .select("row", "start", "id"))
+    # Every shingle of the window is looked up at its own place, so a match costs the same in texts of any length.
+    wanted = (fitting.join(windows.select("id", "n", "size", "window"), "id")
+              .select("row", "start", "id", "n", "size", F.size("window").alias("parts"), F.posexplode("window").alias("ahead", "shingle"))
+              .withColumn("at", F.col("start") + F.col("ahead")))
+    confirmed = (wanted.join(places.select("row", "size", "at", "shingle"), ["row", "size", "at", "shingle"])
+                 .groupBy("row", "start", "id", "n", "parts").count().where("count = parts"))
+    # Windows in order, each counted from where the one before ended.
+    covered = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda so_far, s: F.struct(
+        F.greatest(so_far["end"], s["start"] + s["n"]).alias("end"),
+        (so_far["n"] + F.greatest(s["start"] + s["n"] - F.greatest(s["start"], so_far["end"]), F.lit(0))).alias("n")))["n"]
+    spans = confirmed.groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans")).select("row", covered.alias("n_hit"))
+    found = (confirmed.select("row", "id").distinct().join(windows.select("id", "items"), "id")
+             .groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+    return texts.select("doc", "row", "n_words"), spans.join(found, "row")
+
+
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id",
+                  text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """What each document shares with the benchmark, one row per document.
+
+    Returns the id column, ``n_words``, ``n_hit`` (words inside an occurrence
+    of a window), ``items`` (ids of the items that occur, as sorted strings)
+    and ``contaminated``.  A null text has no words, and an item without words
+    never occurs.  Items with a null id mark words but are not listed.
+    Repeated documents and null ids get a row each; other columns are not read.
+    """
+    texts, hits = _hits(docs.select(F.col(id_column).alias("doc"), text_column), items, window, text_column, item_id, item_text)
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0))
-    return (texts.select("id", "row", "n_words").join(hits, "row", "left")
-            .select(F.col("id").alias(id_column), F.col("n_words").cast("bigint").alias("n_words"), n_hit.cast("bigint").alias("n_hit"),
+    return (texts.join(hits, "row", "left")
+            .select(F.col("doc").alias(id_column), F.col("n_words").cast("bigint").alias("n_words"), n_hit.cast("bigint").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated")))
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id",
-                         text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs; columns unchanged."""
-    leaked = contamination(docs, items, window, id_column, text_column).where("contaminated").select(id_column)
-    return docs.join(leaked.distinct(), id_column, "left_anti").select(*docs.columns)
+def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no benchmark window occurs; columns unchanged.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    rows, hits = _hits(docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_column)), items, window, text_column, "item_id", "text")
+    return rows.join(hits, "row", "left_anti").select("doc.*")

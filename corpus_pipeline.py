@@ -10,21 +10,28 @@ Parquet and read back, so a failure repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.llm import decontamination, line_dedup, packing, quality_classifier, simhash
 from ledgerframe.llm.common import held_out, read, saved
 
 
+def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that an operator reads, next to the whole row, so that what it adds replaces nothing."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of 0.3 or more."""
     labels = read(spark, sf_dir, "labels").where(~held_out())
     weights = quality_classifier.train(docs, labels)
-    return quality_classifier.with_quality_score(docs, weights).where("score >= 0.3").select(*docs.columns)
+    return quality_classifier.with_quality_score(_with_row(docs, "text"), weights).where("score >= 0.3").select("row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that recur across their source."""
-    return line_dedup.without_boilerplate(docs).select(*docs.columns)
+    trimmed = line_dedup.without_boilerplate(_with_row(docs, "source", "text"))
+    return trimmed.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

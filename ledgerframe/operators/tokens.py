@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.functions.keccak import checksum_address
 from ledgerframe.functions.uint256 import uint256_decimal, uint256_double
-from ledgerframe.functions.units import scale_amount
+from ledgerframe.functions.units import exact_sum, scale_amount
 from ledgerframe.operators.transfers import transfer_logs
 
 
@@ -70,7 +70,10 @@ def transfers_with_token_metadata(logs: DataFrame, tokens: DataFrame) -> DataFra
 
 
 def daily_token_transfer_volume(logs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per chain, listed token and day: transfers, scaled volume, distinct senders and recipients."""
+    """Per chain, listed token and day: transfers, scaled volume, distinct senders and recipients.
+
+    The volume is summed exactly, or as a double where the total passes 38 digits.
+    """
     listed = listed_tokens(tokens).where(F.col("decimals").isNotNull()).select("contract_address", "symbol",
                                                                               "decimals")
     events = transfer_logs(logs).select(
@@ -78,9 +81,9 @@ def daily_token_transfer_volume(logs: DataFrame, tokens: DataFrame) -> DataFrame
         topic_address("topic2").alias("s"), topic_address("topic3").alias("r"),
         uint256_decimal("data").alias("raw")).distinct()
     per_day = events.groupBy("chain", "contract_address", "day").agg(
-        F.count(F.lit(1)).alias("n_transfers"), F.sum("raw").cast("decimal(38,0)").alias("_raw"),
+        F.count(F.lit(1)).alias("n_transfers"), F.coalesce(exact_sum("raw").cast("double"), F.sum(F.col("raw").cast("double")), F.lit(0.0)).alias("_raw"),
         F.count_distinct("s").alias("n_senders"), F.count_distinct("r").alias("n_recipients"))
     return per_day.join(listed, "contract_address").select(
         "chain", "contract_address", "day", "symbol", "n_transfers",
-        scale_amount(F.coalesce(F.col("_raw"), F.lit(0).cast("decimal(38,0)")), "decimals").alias("volume"),
+        scale_amount("_raw", "decimals").alias("volume"),
         "n_senders", "n_recipients")

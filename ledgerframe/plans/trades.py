@@ -112,40 +112,6 @@ ranked AS (
 SELECT project, CAST(rank AS INTEGER) AS rank, trader, n_trades, usd_volume FROM ranked WHERE rank <= 10
 """
 
-# Side A and side B as two branches of a union.
-_TOKEN_SIDES_SQL = f"""
-{_DISTINCT_TRADES_SQL},
-sides AS (
-  SELECT tx_hash, evt_index, 'a' AS side, block_time, token_a_address,
-         usd_amount / (CAST(CAST(token_a_amount_raw AS VARCHAR) AS DOUBLE) / 1e18) AS price
-  FROM dt, p WHERE token_a_address = p.trade_token AND category = 'DEX' AND token_a_amount_raw > 0
-                   AND usd_amount IS NOT NULL
-  UNION ALL
-  SELECT tx_hash, evt_index, 'b', block_time, token_a_address,
-         usd_amount / (CAST(CAST(token_b_amount_raw AS VARCHAR) AS DOUBLE) / 1e18)
-  FROM dt, p WHERE token_b_address = p.trade_token AND category = 'DEX' AND token_b_amount_raw > 0
-                   AND usd_amount IS NOT NULL)"""
-
-TRADE_USD_PRICES_SQL = f"""
-WITH {PARAMS_SQL}, {_TOKEN_SIDES_SQL}
-SELECT tx_hash, evt_index, side, timezone('UTC', block_time) AS block_time, p.trade_token AS contract_address,
-       price FROM sides, p
-"""
-
-HOURLY_MEDIAN_TRADE_PRICE_SQL = f"""
-WITH {PARAMS_SQL}, {_TOKEN_SIDES_SQL}
-SELECT timezone('UTC', date_trunc('hour', block_time)) AS hour, p.trade_token AS contract_address,
-       quantile_cont(price, 0.5) AS median_price, count(*) AS sample_size
-FROM sides, p GROUP BY 1, 2 ORDER BY 1 DESC
-"""
-
-HOURLY_MEDIAN_TRADE_PRICE_AS_WRITTEN_SQL = f"""
-WITH {PARAMS_SQL}, {_TOKEN_SIDES_SQL}
-SELECT timezone('UTC', date_trunc('hour', block_time)) AS hour, token_a_address AS contract_address,
-       quantile_cont(price, 0.5) AS median_price, count(*) AS sample_size
-FROM sides GROUP BY 1, 2 ORDER BY 1 DESC, 2
-"""
-
 _ALL_SIDES_SQL = f"""
 {_DISTINCT_TRADES_SQL},
 dec AS (SELECT contract_address, min(decimals) AS decimals FROM tokens GROUP BY 1),

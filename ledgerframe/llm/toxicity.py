@@ -42,7 +42,10 @@ INSULTED, THREATENED, TARGETED, NEGATED, REPORTED = (1 << i for i in range(5))
 ASSUMED = {0: -3.0, INSULTED: 5.0, THREATENED: 5.0, TARGETED: 0.5, NEGATED: -3.0, REPORTED: -3.0}
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CLAUSE = re.compile(r"[.!?;:|\n]+")
+#: A colon before a quotation leads to what was said, so it ends no clause.
+_CLAUSE = re.compile(r"""(?:[.!?;|\n]|:(?!\s*["'“„«‘]))+""")
+#: English negations that are joined to a verb: "isn't", "won't".
+_JOINED = re.compile(r"n['’]t\b")
 #: Lengths of word beginnings that may become insult stems.
 STEMS = range(4, 9)
 
@@ -116,7 +119,7 @@ class Symbols(dict):
 
 def marks(text: str, symbols: Symbols, weights: dict[int, float]) -> list[int]:
     """The strongest mark of every clause that holds an insult or a threat."""
-    text = text.lower()
+    text = _JOINED.sub(" not", text.lower())
     if max(map(symbols.__getitem__, _WORD.findall(text)), default=OTHER) < THREAT:
         return []
     found = []

@@ -321,6 +321,8 @@ def test_grammar_tells_use_from_mention():
     assert score("You are an idiot.") > 0 > score("You are not an idiot.")
     assert score("I will kill you.") > 0 > score("She said he was an idiot.")
     assert score("A quiet day. Nothing more.") < 0
+    assert all(score(text) < 0 for text in ('She said: "You are an idiot."', "You aren't an idiot.", "I won’t kill you."))
+    assert score("Note: you are an idiot.") > 0
 
 
 def test_windows_hold_every_turn_and_each_target_once(spark):

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import pytest
 
 from conftest import data_root, duck_for
+from ledgerframe.operators import activity
+from ledgerframe.operators.transfers import TRANSFER_SIGNATURE
 from ledgerframe.plans import logs, trades, wallets
+from ledgerframe.sources.tables import read_table
 
 SCALES = ["sf0.01", "sf0.1"]
 
@@ -88,3 +92,14 @@ def test_approx_hourly_median_rank_error(spark):
         n = len(values)
         assert approx[k].sample_size == n
         assert _rank_ok(values, approx[k].approx_median, (n + 1) / 2, n)
+
+
+def test_shared_holders_of_small_tokens_are_exact(spark):
+    root = data_root("sf0.001")
+    logs = read_table(spark, root, "logs")
+    token, holders = activity.busiest_token(logs, "ethereum"), defaultdict(set)
+    for r in logs.where("chain = 'ethereum'").collect():
+        if r.topic1 == TRANSFER_SIGNATURE and r.topic3 and len(r.topic3) >= 20 and r.topic3[-20:] != bytes(20):
+            holders[bytes(r.contract_address)].add(bytes(r.topic3[-20:]))
+    got = {bytes(r.contract_address): r.approx_shared for r in activity.approx_shared_holders(logs, "ethereum", token).collect()}
+    assert got == {other: len(held & holders[token]) for other, held in holders.items() if other != token}

@@ -67,6 +67,26 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 4, text_column: str =
     return docs.withColumn("fingerprint", simhash.asNondeterministic()(F.col(text_column)))
 
 
+def far_apart(planes: np.ndarray, asked: np.ndarray, varying: np.ndarray, radius: int, beyond: np.ndarray) -> int:
+    """Mark in ``beyond`` what differs from each asked fingerprint in more than ``radius`` bits; returns the planes read.
+
+    ``asked`` has a row for each plane, with all bits set or none.  Reading
+    ends once everything is marked, so what need not be compared is best
+    marked beforehand.
+    """
+    full, width = np.uint64(0xFFFFFFFFFFFFFFFF), int(radius).bit_length()
+    start = (1 << width) - 1 - radius
+    counters = [np.full(beyond.shape, full if start >> b & 1 else 0, np.uint64) for b in range(width)]
+    for seen, b in enumerate(varying):
+        if seen > radius and seen % 4 == 0 and (beyond == full).all():
+            return seen
+        carry = planes[b][None, :] ^ asked[b][:, None]
+        for k in range(width):
+            counters[k], carry = counters[k] ^ carry, counters[k] & carry
+        beyond |= carry
+    return len(varying)
+
+
 def block_groups(prints: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint of a block, the first index of its group within the block."""
     n = len(prints)
@@ -75,25 +95,15 @@ def block_groups(prints: np.ndarray, radius: int) -> np.ndarray:
     lanes[:, :n] = bits
     planes = np.packbits(lanes, axis=1, bitorder="little").view(np.uint64)
     varying = np.flatnonzero(bits.min(axis=1) != bits.max(axis=1))
-    full = np.uint64(0xFFFFFFFFFFFFFFFF)
-    width = int(radius).bit_length()
-    group = np.arange(n)
-    for first in range(0, n, 256):
-        asked = bits[:, first:first + 256].astype(np.uint64) * full
-        shape = (asked.shape[1], planes.shape[1])
-        start = (1 << width) - 1 - radius
-        counters = [np.full(shape, full if start >> b & 1 else 0, np.uint64) for b in range(width)]
-        beyond = np.zeros(shape, np.uint64)
-        for seen, b in enumerate(varying):
-            carry = planes[b][None, :] ^ asked[b][:, None]
-            for k in range(width):
-                counters[k], carry = counters[k] ^ carry, counters[k] & carry
-            beyond |= carry
-            if seen % 4 == 3 and (beyond == full).all():
-                break
+    lane, group = np.arange(lanes.shape[1]), np.arange(n)
+    for first in range(0, n, 64):
+        own = np.arange(first, min(first + 64, n))
+        # Each pair is compared once, from its first member, so only later lanes are open.
+        beyond = np.packbits((lane <= own[:, None]) | (lane >= n), axis=1, bitorder="little").view(np.uint64)
+        far_apart(planes[:, first // 64:], bits[:, own].astype(np.uint64) * np.uint64(0xFFFFFFFFFFFFFFFF), varying, radius, beyond[:, first // 64:])
         near = np.unpackbits((~beyond).view(np.uint8), axis=1, bitorder="little")[:, :n]
-        for row in np.flatnonzero(near.sum(axis=1) > 1):
-            joined = np.unique(group[near[row].view(bool)])
+        for row in np.flatnonzero(near.any(axis=1)):
+            joined = np.unique(np.append(group[near[row].view(bool)], group[first + row]))
             if len(joined) > 1:
                 group[np.isin(group, joined[1:])] = joined[0]
     return group

@@ -65,6 +65,17 @@ def test_fingerprints_link_texts_within_the_radius(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_blocks_of_distant_fingerprints_are_abandoned_early():
+    rng = np.random.default_rng(11)
+    prints = rng.integers(-2**63, 2**63 - 1, 640, dtype=np.int64)
+    bits = np.ascontiguousarray(np.unpackbits(prints.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").T)
+    planes = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
+    asked, beyond = bits[:, :64].astype(np.uint64) * np.uint64(2**64 - 1), np.zeros((64, 9), np.uint64)
+    assert simhash.far_apart(planes[:, 1:], asked, np.arange(64), 4, beyond) < 56
+    prints[600:] = prints[:40] ^ (1 | 1 << 40)
+    assert (simhash.block_groups(prints, 4) == np.concatenate([np.arange(600), np.arange(40)])).all()
+
+
 def test_null_and_repeated_ids_keep_one_row_of_each_group(spark):
     rng = random.Random(12)
     a, b, c, d = (sentence(rng, 200) for _ in range(4))

@@ -1,154 +1,86 @@
-"""Keyed merges into committed tables: balances, the contract registry, labels.
+"""Tables that deliveries are merged into by key: balances, the contract registry, labels.
 
-Each merge reads the current version, folds the new rows in with an
-aggregation keyed like the table, and commits the result as the next
-version together with a tag naming what was merged (a day, or a
-fingerprint of the input batch).  A tag already present makes the merge a
-no-op, which is what makes re-runs and restarts safe.
+A merge only adds files: a day's balance changes as that day's partition, or
+the registry and label rows that no earlier delivery held.  Reading folds
+them to one row per key with an aggregation.  A merge therefore costs as much
+as its delivery, whatever the table has grown to; repeating one changes
+nothing, and the order of deliveries does not matter.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from ledgerframe.functions.units import exact_sum
 from ledgerframe.operators.balances import valid_transfer_events
 from ledgerframe.operators.identity import label_rows, latest_registry_rows, reduce_labels
 from ledgerframe.operators.transfers import transfer_legs
-from ledgerframe.sources.schemas import CONTRACTS
-from ledgerframe.sources.storage import VersionedTable, remove_own_folder
+from ledgerframe.sources.ingest import rows_not_in, write_partitioned
+from ledgerframe.sources.storage import path_exists
 
 BALANCE_KEY = ("chain", "contract_address", "address")
-BALANCE_SCHEMA = StructType([
-    StructField("chain", StringType()), StructField("contract_address", BinaryType()),
-    StructField("address", BinaryType()), StructField("balance_raw", DecimalType(38, 0)),
-    StructField("last_block_time", TimestampType()),
-])
-STAGED_SCHEMA = StructType(BALANCE_SCHEMA.fields + [StructField("block_date", DateType())])
-REGISTRY_COLUMNS = ("chain", "address", "namespace", "name", "base", "dynamic", "created_at", "updated_at",
-                    "abi", "code")
-REGISTRY_SCHEMA = StructType([CONTRACTS[c] for c in REGISTRY_COLUMNS])
-LABEL_SCHEMA = StructType([
-    StructField("address", BinaryType()), StructField("type", StringType()),
-    StructField("name_norm", StringType()), StructField("author", StringType()),
-    StructField("updated_at", TimestampType()), StructField("n_rows", LongType()),
-])
-
-
-def fingerprint(df: DataFrame) -> str:
-    """Order-independent fingerprint of a batch: row count and exact sum of row hashes."""
-    hashed = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(20,0)").alias("h"))
-    row = hashed.agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")).first()
-    return f"batch:{row['n']}:{row['s']}"
-
-
-def daily_balance_changes(logs: DataFrame, day) -> DataFrame:
-    """Net raw change and latest transfer time per (chain, token, address) on one day."""
-    day_logs = logs.where(F.col("block_date") == F.lit(str(day)).cast("date"))
-    events = valid_transfer_events(day_logs, keep=("chain", "contract_address", "block_time"))
-    legs = transfer_legs(events, keep=("chain", "contract_address", "block_time"))
-    return legs.groupBy(*BALANCE_KEY).agg(
-        exact_sum("delta").alias("balance_raw"),
-        F.max("block_time").alias("last_block_time"))
-
-
-def merge_balance_changes(table: VersionedTable, changes: DataFrame, tag: str | Sequence[str]) -> bool:
-    """Fold one batch of changes into the balance table as one committed version.
-
-    ``tag`` names what the batch holds (one tag, or one per day folded in).
-    Returns False, merging nothing, when every tag was merged before.  A
-    batch of which only a part was merged would count that part twice, so it
-    raises ``ValueError``: merge the missing days on their own.
-    """
-    tags = [tag] if isinstance(tag, str) else list(tag)
-    current_tags = table.tags()
-    if set(tags) <= set(current_tags):
-        return False
-    if repeated := sorted(set(tags) & set(current_tags)):
-        raise ValueError(f"already merged: {', '.join(repeated)}")
-    merged = (table.read().unionByName(changes.select(*BALANCE_SCHEMA.names))
-              .groupBy(*BALANCE_KEY).agg(exact_sum("balance_raw").alias("balance_raw"),
-                                         F.max("last_block_time").alias("last_block_time")))
-    table.commit(merged, current_tags + tags)
-    return True
-
-
-def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str,
-                          days_per_commit: int = 31) -> DataFrame:
-    """Merge every day of transfers, in order, into the balance table at ``path``.
-
-    Only logs of days not merged yet are read (``block_date NOT IN`` the
-    merged days, which prunes whole partitions of a day-partitioned
-    table), so a daily run costs one day of logs plus one rewrite of the
-    table.  Their per-day net changes are computed in one pass and written
-    once to a staging folder beside the table (cutting the lineage).  The
-    pending days are then merged in date order, up to ``days_per_commit``
-    consecutive days per committed version, each version recording every
-    day it holds.  A backfill of years of history therefore rewrites the
-    table once a month rather than once a day; ``days_per_commit=1``
-    commits each day on its own.  Days already merged are skipped, so a
-    stopped run resumes at the first day not committed and a repeated run
-    changes nothing.  Returns the final table.
+CHANGES = ("chain string, contract_address binary, address binary, balance_raw decimal(38,0), "
+           "last_block_time timestamp, block_date date")
+LABEL_ROW = ("address", "type", "name_norm", "author", "updated_at")
+
+
+def daily_balance_changes(logs: DataFrame) -> DataFrame:
+    """Net raw change and latest transfer time per (chain, token, address) and day."""
+    keep = ("chain", "contract_address", "block_time", "block_date")
+    legs = transfer_legs(valid_transfer_events(logs, keep=keep), keep=keep)
+    return legs.groupBy(*BALANCE_KEY, "block_date").agg(
+        exact_sum("delta").alias("balance_raw"), F.max("block_time").alias("last_block_time"))
+
+
+def _days(frame: DataFrame) -> set[dt.date | None]:
+    return {row[0] for row in frame.select("block_date").distinct().collect()}
+
+
+def _balance_changes(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CHANGES)
+    return spark.read.schema(CHANGES).parquet(path)
+
+
+def upsert_daily_balances(spark: SparkSession, logs: DataFrame, path: str, days_per_write: int = 31) -> DataFrame:
+    """Merge every day of transfers that the table at ``path`` lacks, in order; returns all balances.
+
+    Up to ``days_per_write`` days are read and written together.  Each becomes
+    a partition that appears as a whole, so a stopped run resumes at the first
+    day missing.  Days already there are neither read nor changed.  Rows
+    without a day are merged like a day of their own.
     """
-    if days_per_commit < 1:
-        raise ValueError("days_per_commit must be at least 1")
-    table = VersionedTable(spark, path, BALANCE_SCHEMA)
-    done = set(table.tags())
-    done_days = sorted(t[len("day:"):] for t in done if t.startswith("day:"))
-    pending_logs = logs
-    if done_days:
-        pending_logs = logs.where(~F.col("block_date").isin([F.lit(d).cast("date") for d in done_days]))
-    events = valid_transfer_events(pending_logs, keep=("chain", "contract_address", "block_time", "block_date"))
-    legs = transfer_legs(events, keep=("chain", "contract_address", "block_time", "block_date"))
-    per_day = legs.groupBy(*BALANCE_KEY, "block_date").agg(
-        exact_sum("delta").alias("balance_raw"),
-        F.max("block_time").alias("last_block_time"))
-    staging = f"{path}/_staging/{uuid.uuid4().hex[:12]}"
-    per_day.hint("rebalance", "block_date").write.partitionBy("block_date").parquet(staging)
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    days = [r[0] for r in staged.select("block_date").distinct().orderBy("block_date").collect()]
-    pending = [d for d in days if f"day:{d.isoformat()}" not in done]
-    for i in range(0, len(pending), days_per_commit):
-        group = pending[i:i + days_per_commit]
-        changes = staged.where(F.col("block_date").isin([F.lit(d) for d in group]))
-        merge_balance_changes(table, changes, [f"day:{d.isoformat()}" for d in group])
-    # Every merge has been committed; the staged changes of this run are no longer read.
-    remove_own_folder(spark, staging)
-    return table.read()
+    if days_per_write < 1:
+        raise ValueError("days_per_write must be at least 1")
+    pending = sorted(_days(logs) - _days(_balance_changes(spark, path)), key=lambda day: day or dt.date.min)
+    for i in range(0, len(pending), days_per_write):
+        days = pending[i:i + days_per_write]
+        wanted = F.col("block_date").isin([day for day in days if day])
+        if None in days:
+            wanted = wanted | F.col("block_date").isNull()
+        write_partitioned(daily_balance_changes(logs.where(wanted)), path, ("block_date",))
+    return _balance_changes(spark, path).groupBy(*BALANCE_KEY).agg(
+        exact_sum("balance_raw").alias("balance_raw"), F.max("last_block_time").alias("last_block_time"))
 
 
 def upsert_registry(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Merge registry rows; per (chain, address, namespace) the newest row wins."""
-    table = VersionedTable(spark, path, REGISTRY_SCHEMA)
-    batch = updates.select(*REGISTRY_COLUMNS)
-    tag = fingerprint(batch)
-    tags = table.tags()
-    if tag not in tags:
-        merged = latest_registry_rows(table.read().unionByName(batch))
-        table.commit(merged, tags + [tag])
-    return table.read()
+    current = latest_registry_rows(updates)
+    write_partitioned(rows_not_in(spark, current, path, None), path, (), append=True)
+    return latest_registry_rows(spark.read.schema(current.schema).parquet(path))
 
 
 def upsert_labels(spark: SparkSession, address_labels: DataFrame, path: str) -> DataFrame:
-    """Merge label rows into the deduplicated label table (see ``reduce_labels``)."""
-    table = VersionedTable(spark, path, LABEL_SCHEMA)
-    tag = fingerprint(address_labels)
-    tags = table.tags()
-    if tag not in tags:
-        merged = reduce_labels(table.read().unionByName(label_rows(address_labels)))
-        table.commit(merged, tags + [tag])
-    return table.read()
+    """Merge label rows into one per address, type and normalized name (see ``reduce_labels``).
+
+    ``n_rows`` counts merged rows.  A row that was delivered before counts
+    once, also when it returns among new ones; copies within a delivery count
+    each.
+    """
+    counted = label_rows(address_labels).groupBy(*LABEL_ROW).agg(F.sum("n_rows").alias("n_rows"))
+    write_partitioned(rows_not_in(spark, counted, path, None), path, (), append=True)
+    merged = spark.read.schema(counted.schema).parquet(path).groupBy(*LABEL_ROW).agg(F.max("n_rows").alias("n_rows"))
+    return reduce_labels(merged)

@@ -1,8 +1,11 @@
 """Wallet-centred operators: transactions, ledgers, portfolios and gas.
 
-Wallet filters compare the last 20 bytes of a topic with the wallet, so
-they run right after the scan, in the same code-generated stage; the
-chain and signature equalities before them are pushed into Parquet.
+The transfer reports take raw logs or the decoded transfer table (see
+``ledgerframe.sources.ingest.write_decoded_transfers``).  On the decoded
+table the wallet is an equality on plain columns with Bloom filters, so a
+report on one wallet reads only the row groups that hold it.  On raw logs
+the wallet is compared with the last 20 bytes of two topics, which every
+transfer of the chain must be read for.
 """
 
 from __future__ import annotations
@@ -39,14 +42,19 @@ def logs_for_transactions(logs: DataFrame, hashes: DataFrame, chain: str | None
     return logs.join(hashes.select(F.col("hash").alias("tx_hash")), "tx_hash", "left_semi")
 
 
-def _wallet_transfer_rows(logs: DataFrame, chain: str, wallet: bytes, token: bytes | None) -> DataFrame:
-    w = F.lit(bytes(wallet))
-    rows = transfer_logs(logs, chain, token)
-    return rows.where((topic_address("topic2") == w) | (topic_address("topic3") == w))
+def _transfers(events: DataFrame, chain: str, token: bytes | None) -> DataFrame:
+    """The chain's transfers in the columns of the decoded table, from that table or from raw logs."""
+    if "topic1" in events.columns:
+        return transfer_logs(events, chain, token).select(
+            "tx_hash", "log_index", "block_time", "contract_address",
+            topic_address("topic2").alias("from"), topic_address("topic3").alias("to"),
+            uint256_decimal("data").alias("amount_raw"), uint256_double("data").alias("amount"))
+    events = events.where(F.col("chain") == F.lit(chain))
+    return events if token is None else events.where(F.col("contract_address") == F.lit(bytes(token)))
 
 
-def wallet_legs(logs: DataFrame, chain: str, wallet: bytes, token: bytes | None = None) -> DataFrame:
-    """Signed legs of every transfer touching the wallet.
+def wallet_legs(events: DataFrame, chain: str, wallet: bytes, token: bytes | None = None) -> DataFrame:
+    """Signed legs of every transfer touching the wallet, from raw logs or the decoded transfer table.
 
     One row per distinct event and direction: ``out`` when the wallet is the
     sender, ``in`` when it is the recipient; a self-transfer gives both.
@@ -55,10 +63,10 @@ def wallet_legs(logs: DataFrame, chain: str, wallet: bytes, token: bytes | None
     of the full 256-bit value, NULL when data is missing).
     """
     w = F.lit(bytes(wallet))
-    events = _wallet_transfer_rows(logs, chain, wallet, token).select(
+    touching = _transfers(events, chain, token).where((F.col("from") == w) | (F.col("to") == w)).select(
         "tx_hash", "log_index", "block_time", F.col("contract_address").alias("token_address"),
-        (topic_address("topic2") == w).alias("_out"), (topic_address("topic3") == w).alias("_in"),
-        uint256_decimal("data").alias("_raw"), uint256_double("data").alias("_dbl"),
+        (F.col("from") == w).alias("_out"), (F.col("to") == w).alias("_in"),
+        F.col("amount_raw").alias("_raw"), F.col("amount").alias("_dbl"),
     ).distinct()
     zero = F.lit(0).cast(_DEC)
     legs = F.array(
@@ -67,16 +75,16 @@ def wallet_legs(logs: DataFrame, chain: str, wallet: bytes, token: bytes | None
         F.struct(F.lit("in").alias("direction"), F.col("_in").alias("_hit"),
                  F.col("_raw").cast(_DEC).alias("raw"), F.col("_dbl").alias("amount_signed_double")),
     )
-    return (events.select("tx_hash", "log_index", "block_time", "token_address", F.inline(legs))
+    return (touching.select("tx_hash", "log_index", "block_time", "token_address", F.inline(legs))
             .where(F.col("_hit")).drop("_hit"))
 
 
-def signed_wallet_transfers(logs: DataFrame, tokens: DataFrame, chain: str, wallet: bytes,
+def signed_wallet_transfers(events: DataFrame, tokens: DataFrame, chain: str, wallet: bytes,
                             token: bytes | None = None) -> DataFrame:
     """Signed legs of a wallet in listed tokens, scaled by each token's decimals."""
     listed = listed_tokens(tokens).select(
         F.col("contract_address").alias("token_address"), "symbol", "decimals")
-    legs = wallet_legs(logs, chain, wallet, token).join(listed, "token_address")
+    legs = wallet_legs(events, chain, wallet, token).join(listed, "token_address")
     return legs.select(
         "tx_hash", "log_index", "direction", "symbol", "token_address",
         scale_amount("raw", "decimals").alias("amount"),
@@ -84,11 +92,11 @@ def signed_wallet_transfers(logs: DataFrame, tokens: DataFrame, chain: str, wall
     )
 
 
-def wallet_ledger(logs: DataFrame, tokens: DataFrame, chain: str, wallet: bytes, token: bytes) -> DataFrame:
+def wallet_ledger(events: DataFrame, tokens: DataFrame, chain: str, wallet: bytes, token: bytes) -> DataFrame:
     """Every signed movement of one listed token for the wallet, newest first."""
     listed = listed_tokens(tokens).select(
         F.col("contract_address").alias("token_address"), "symbol", "decimals")
-    legs = wallet_legs(logs, chain, wallet, token).join(listed, "token_address")
+    legs = wallet_legs(events, chain, wallet, token).join(listed, "token_address")
     return legs.select(
         "tx_hash", "log_index", "direction", "symbol", "token_address",
         (F.col("amount_signed_double") / F.pow(F.lit(10.0), F.col("decimals").cast("double"))).alias("amount"),
@@ -96,7 +104,7 @@ def wallet_ledger(logs: DataFrame, tokens: DataFrame, chain: str, wallet: bytes,
     ).orderBy(F.col("block_time").desc_nulls_first())
 
 
-def wallet_portfolio(logs: DataFrame, tokens: DataFrame, chain: str, wallet: bytes,
+def wallet_portfolio(events: DataFrame, tokens: DataFrame, chain: str, wallet: bytes,
                      transactions: DataFrame | None = None, as_of=None) -> DataFrame:
     """Signed all-time total per listed token for a wallet.
 
@@ -106,7 +114,7 @@ def wallet_portfolio(logs: DataFrame, tokens: DataFrame, chain: str, wallet: byt
     summed exactly and scaled once.  Columns: symbol, token_address,
     address, balance, balance_raw.
     """
-    legs = wallet_legs(logs, chain, wallet)
+    legs = wallet_legs(events, chain, wallet)
     if as_of is not None:
         legs = legs.where(F.col("block_time") <= F.lit(str(as_of)).cast("timestamp"))
     if transactions is not None:

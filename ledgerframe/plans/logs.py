@@ -8,7 +8,7 @@ from ledgerframe.operators import logs as lg
 from ledgerframe.operators import tokens as tok
 from ledgerframe.operators import transfers as trf
 from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params, uint_double_sql, uint_sql
-from ledgerframe.sources.tables import read_table, scan_chain_table
+from ledgerframe.sources.tables import day_column, read_table, scan_chain_table
 
 LISTING_LOOKBACK = "2 weeks"
 FILTER_LOOKBACK = "2 weeks"
@@ -22,7 +22,9 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
 def token_transfer_listing(spark: SparkSession, root: str) -> DataFrame:
     """The busiest token's transfers of the last two weeks, with text addresses."""
     p = default_params(spark, root)
-    return trf.token_transfer_listing(_logs(spark, root), p.chain, p.token, p.as_of_text, 18, LISTING_LOOKBACK)
+    recent = trf.filter_lookback(_logs(spark, root), p.as_of_text, LISTING_LOOKBACK,
+                                 date_col=day_column(spark, root, "logs", p.chain))
+    return trf.token_transfer_listing(recent, p.chain, p.token, p.as_of_text, 18, LISTING_LOOKBACK)
 
 
 def chain_table_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -1,120 +1,10 @@
-"""Committed table versions on any Hadoop-compatible file system.
-
-Keyed upserts (balances, the contract registry, labels) need an atomic
-"replace the table" step and a record of which inputs were already
-merged, so that re-running a merge is a no-op and a stopped job can
-resume.  Each commit writes the full new table into a fresh folder
-``v<number>-<id>`` and then a ``_COMMITTED`` marker holding the merged
-input tags; readers use the highest committed version.  A crash before
-the marker leaves only an ignored folder, and nothing is ever rewritten
-in place.  Old versions are kept; retention is left to the operator.
-"""
+"""Looking at folders of any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-_MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from pyspark.sql import SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Recursively remove a folder the calling job created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        reader.close()
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().getName()) for s in fs.listStatus(p)]
-
-
-class VersionedTable:
-    """A table stored as committed full versions under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType,
-                 partition_by: tuple[str, ...] = ()):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = partition_by
-
-    def _committed(self) -> list[tuple[int, str]]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                found.append((int(m.group(1)), name))
-        return sorted(found)
-
-    def latest(self) -> tuple[int, str | None, list[str]]:
-        """(version number, folder name or None, merged input tags)."""
-        committed = self._committed()
-        if not committed:
-            return 0, None, []
-        number, name = committed[-1]
-        meta = json.loads(read_text(self.spark, f"{self.path}/{name}/{_MARKER}") or "{}")
-        return number, name, list(meta.get("tags", []))
-
-    def tags(self) -> list[str]:
-        return self.latest()[2]
-
-    def read(self) -> DataFrame:
-        _, name, _ = self.latest()
-        if name is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}").select(*self.schema.names)
-
-    def commit(self, df: DataFrame, tags: list[str]) -> str:
-        """Write ``df`` as the next version, recording ``tags``; returns its folder."""
-        number, _, _ = self.latest()
-        name = f"v{number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.select(*self.schema.names).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{name}")
-        write_text(self.spark, f"{self.path}/{name}/{_MARKER}", json.dumps({"tags": sorted(set(tags))}))
-        return name
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder))

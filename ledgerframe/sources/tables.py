@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.session import prepare_session
 from ledgerframe.sources.schemas import CHAIN_TABLES, SCHEMAS
+from ledgerframe.sources.storage import path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,6 +35,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def day_column(spark: SparkSession, root: str, name: str, chain: str) -> str | None:
+    """``block_date`` if the table is kept by chain and day, as ingest jobs write it, else None.
+
+    Ingest jobs set rows aside whose day does not match their time, so a time
+    window may be repeated on the day of such a table.  Raw files may hold
+    wrong days.
+    """
+    return "block_date" if path_exists(spark, f"{table_path(root, name)}/chain={chain}") else None
+
+
 def scan_chain_table(spark: SparkSession, root: str, name: str, chain: str) -> DataFrame:
     """Every row of one chain in a chain-partitioned table, columns unchanged.
 

@@ -12,11 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.units import exact_sum
-from ledgerframe.operators import graph, prices, trades, transfers, upserts, wallets
+from ledgerframe.operators import graph, prices, trades, transfers, wallets
 from ledgerframe.plans import overviews
 from ledgerframe.sources import ingest
 from ledgerframe.sources.schemas import PRICES, TRADES
-from ledgerframe.sources.storage import VersionedTable
 
 DAY = dt.datetime(2024, 5, 3, 12)
 
@@ -76,16 +75,6 @@ def test_csv_export_keeps_texts_and_has_one_header(spark, tmp_path):
     assert written.count("id,note") == 1
 
 
-def test_partly_merged_days_are_refused(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "balances"), upserts.BALANCE_SCHEMA)
-    row = spark.createDataFrame([("c", b"t", b"a", Decimal(5), DAY)], upserts.BALANCE_SCHEMA)
-    assert upserts.merge_balance_changes(table, row, "day:1")
-    assert not upserts.merge_balance_changes(table, row, "day:1")
-    with pytest.raises(ValueError):
-        upserts.merge_balance_changes(table, row, ["day:1", "day:2"])
-    assert table.read().first().balance_raw == 5
-
-
 def test_zero_prices_give_rows_without_a_ratio(spark):
     spikes = prices.price_spike_flags(_price_rows(spark, (1, 0, 0.0), (1, 1, 9.0), (1, 2, 0.0))).collect()
     assert [(r.price, r.ratio) for r in spikes] == [(9.0, None)]

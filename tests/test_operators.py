@@ -7,16 +7,20 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.operators import balances, identity, prices, stats, trades, upserts, wallets
 from ledgerframe.operators.transfers import TRANSFER_SIGNATURE, token_transfer_listing
+from ledgerframe.plans import holders
+from ledgerframe.plans.params import default_params
+from ledgerframe.sources import ingest
 from ledgerframe.sources.schemas import LOGS, PRICES, REGISTRATIONS, TOKENS, TRACES, TRADES, TRANSACTIONS
-from ledgerframe.sources.storage import VersionedTable
-from ledgerframe.sources.tables import date_spine
+from ledgerframe.sources.tables import date_spine, read_table
 
 A, B, C, D = (bytes([b]) * 20 for b in (0xAA, 0xBB, 0xCC, 0xDD))
 T = bytes([0x11]) * 20
@@ -255,30 +259,78 @@ def test_grouped_median_matches_numpy_under_skew(spark):
 
 def test_balance_upsert_resumes_and_is_idempotent(spark, logs, tmp_path):
     path = str(tmp_path / "balances")
-    table = VersionedTable(spark, path, upserts.BALANCE_SCHEMA)
     # A run that stopped after its first day ...
-    first = upserts.daily_balance_changes(logs, dt.date(2024, 2, 29))
-    assert upserts.merge_balance_changes(table, first, "day:2024-02-29")
-    assert not upserts.merge_balance_changes(table, first, "day:2024-02-29")
+    upserts.upsert_daily_balances(spark, logs.where("block_date = '2024-02-29'"), path)
+    first = {p.name for p in (tmp_path / "balances").rglob("*.parquet")}
     # ... resumes with the remaining days, and a second full run changes nothing.
     once = sorted(map(tuple, upserts.upsert_daily_balances(spark, logs, path).collect()))
-    twice = sorted(map(tuple, upserts.upsert_daily_balances(spark, logs, path).collect()))
+    written = {p.name for p in (tmp_path / "balances").rglob("*.parquet")}
+    twice = sorted(map(tuple, upserts.upsert_daily_balances(spark, logs.union(logs), path).collect()))
     assert once == twice
+    assert first and first < written
     got = {(r[2]): r[3] for r in once}
     assert got[A] == 130 * E18 and got[D] == -150 * E18 and got[B] == 0
 
 
-def test_balance_upsert_groups_days_per_commit(spark, logs, tmp_path):
-    daily = upserts.upsert_daily_balances(spark, logs, str(tmp_path / "daily"), days_per_commit=1)
-    grouped_path = str(tmp_path / "grouped")
-    grouped = upserts.upsert_daily_balances(spark, logs, grouped_path, days_per_commit=2)
-    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, grouped.collect()))
-    table = VersionedTable(spark, grouped_path, upserts.BALANCE_SCHEMA)
-    days = sorted({dt.date.fromisoformat(day) for day, *_, sig in TRANSFERS if sig == TRANSFER_SIGNATURE})
-    number, _, tags = table.latest()
-    assert number == (len(days) + 1) // 2
-    assert tags == sorted(f"day:{d.isoformat()}" for d in days)
-    assert list((tmp_path / "grouped" / "_staging").iterdir()) == []
+def test_balance_upsert_does_not_depend_on_days_per_write(spark, logs, tmp_path):
+    undated = logs.where("block_date = '2024-03-20'").withColumn("block_date", F.lit(None).cast("date"))
+    rows = logs.where("block_date <> '2024-03-20'").union(undated)
+    results = []
+    for n in (1, 2, 31):
+        path = str(tmp_path / str(n))
+        upserts.upsert_daily_balances(spark, rows, path, days_per_write=n)
+        results.append(sorted(map(tuple, upserts.upsert_daily_balances(spark, rows, path, days_per_write=n).collect())))
+    assert results[0] == results[1] == results[2]
+    assert {r[2]: r[3] for r in results[0]}[C] == 20 * E18
+    days = {day for day, *_, sig in TRANSFERS if sig == TRANSFER_SIGNATURE and day != "2024-03-20"}
+    assert {p.name for p in (tmp_path / "1").glob("block_date=*")} == {
+        f"block_date={day}" for day in days | {"__HIVE_DEFAULT_PARTITION__"}}
+
+
+def test_balance_upsert_of_no_logs(spark, logs, tmp_path):
+    assert upserts.upsert_daily_balances(spark, logs.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_labels_delivered_again_with_new_ones_count_once(spark, tmp_path):
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    schema = "address binary, type string, name string, author string, updated_at timestamp"
+    old = [(A, "tag", " Big  Whale", "ann", t0), (A, "tag", "big whale", "ann", t0), (B, None, "x", None, None), (C, "tag", " ", "ann", t0)]
+    new = [(A, "tag", "BIG whale", "bob", t1)]
+    for order in ([old, old + new, new], [new, old, new + old]):
+        path = str(tmp_path / f"labels{order[0] is new}")
+        for rows in order:
+            table = upserts.upsert_labels(spark, spark.createDataFrame(rows, schema), path)
+        got = {r.name_norm: (r.author, r.updated_at, r.n_rows) for r in table.collect()}
+        assert got == {"big whale": ("bob", t1, 3), "x": (None, None, 1)}
+
+
+def test_wallet_reports_read_the_decoded_table_by_wallet(spark, root, tmp_path):
+    logs, tokens = read_table(spark, root, "logs"), read_table(spark, root, "tokens")
+    table = ingest.write_decoded_transfers(spark, logs, str(tmp_path / "transfers"))
+    p = default_params(spark, root)
+    for report in (wallets.signed_wallet_transfers, wallets.wallet_portfolio):
+        slow, fast = (report(events, tokens, p.chain, p.wallet) for events in (logs, table))
+        assert sorted(map(str, slow.collect())) == sorted(map(str, fast.collect())) != []
+    ledgers = [wallets.wallet_ledger(events, tokens, p.chain, p.wallet, p.token).collect() for events in (logs, table)]
+    assert sorted(map(str, ledgers[0])) == sorted(map(str, ledgers[1]))
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
+    assert "EqualTo(from," in pushed and "EqualTo(to," in pushed
+    assert "chain" in plan[plan.index("PartitionFilters"):].split("PushedFilters")[0]
+
+
+def test_reports_and_loads_read_only_the_days_they_need(spark, logs, tmp_path):
+    target, aside = str(tmp_path / "logs.parquet"), str(tmp_path / "bad")
+    table = ingest.ingest_logs(spark, logs, target, aside)
+    late = logs.where("block_date = '2024-03-20'")
+    missing = ingest.rows_not_in(spark, late, target, ("chain", "tx_hash", "log_index"), "block_date")
+    assert missing.count() == 0 and ingest.ingest_logs(spark, late, target, aside).count() == table.count() == len(TRANSFERS)
+    report = holders.token_net_flows(spark, str(tmp_path))
+    for frame in (missing, report):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: [^\]]*\(block_date#\d+ [<>]=", plan)
+    # The month before 2024-03-23 holds every transfer of the test.
+    assert {bytes(r.address): r.balance_raw for r in report.collect()}[A] == 130 * E18
 
 
 def test_registry_merge_is_order_independent(spark, tmp_path):

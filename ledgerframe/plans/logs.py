@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerframe.operators import logs as lg
 from ledgerframe.operators import tokens as tok
 from ledgerframe.operators import transfers as trf
+from ledgerframe.operators import volume_levels
 from ledgerframe.plans.params import PARAMS_SQL, SIG_SQL, default_params, uint_double_sql, uint_sql
 from ledgerframe.sources.tables import day_column, read_table, scan_chain_table
 
@@ -68,6 +69,11 @@ def daily_token_transfer_volume(spark: SparkSession, root: str) -> DataFrame:
     return tok.daily_token_transfer_volume(_logs(spark, root), read_table(spark, root, "tokens"))
 
 
+def volume_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the daily volume of a listed token moved to a new level."""
+    return volume_levels.volume_level_changes(daily_token_transfer_volume(spark, root))
+
+
 def uint256_decode(spark: SparkSession, root: str) -> DataFrame:
     """Every transfer amount word as exact text, exact decimal and double."""
     return lg.uint256_decode(_logs(spark, root))

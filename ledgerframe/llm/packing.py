@@ -74,13 +74,14 @@ class WordTokens(dict):
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
-                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per piece: the id column, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+                     id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
+    """One row per piece: the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
     A document is its token ids followed by ``end_id``; only one longer than
-    ``capacity`` is cut.  Null and empty texts are one piece with the end id.
+    ``capacity`` is cut.  ``ids`` holds a piece's ids as little-endian unsigned
+    32-bit integers, or null without ``keep_ids``.  Null and empty texts are one piece with the end id.
     """
-    row = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+    row = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>"
 
     @F.pandas_udf(row)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -91,8 +92,9 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
             for text in texts:
                 ids = known.ids(text or "") + end
                 out.append([{"piece": k, "start": k * capacity, "length": min(capacity, len(ids) // 4 - k * capacity),
-                             "ids_crc32": crc32(ids[4 * capacity * k:4 * capacity * (k + 1)])}
-                            for k in range(-(-len(ids) // (4 * capacity)))])
+                             "ids_crc32": crc32(part), "ids": part if keep_ids else None}
+                            for k in range(-(-len(ids) // (4 * capacity)))
+                            for part in [ids[4 * capacity * k:4 * capacity * (k + 1)]]])
             yield pd.Series(out)
 
     return (docs.select(F.col(id_column).alias("id"), cut.asNondeterministic()(F.col(text_column)).alias("pieces"))
@@ -176,22 +178,26 @@ def pack(lengths: np.ndarray, capacity: int = 4096, groups: int = 512, small_sha
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1,
-                     id_column: str = "doc_id", text_column: str = "text", share_tokens: int = 200_000_000, share_pieces: int = 2_000_000) -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", share_tokens: int = 200_000_000, share_pieces: int = 2_000_000,
+                     keep_ids: bool = False) -> DataFrame:
     """Every piece of every document with its place in a training sequence.
 
     Returns the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` (of
     the piece's ids as unsigned 32-bit integers), ``sequence_id`` and
-    ``offset``; the pieces of a sequence follow each other without gaps.
+    ``offset``; the pieces of a sequence follow each other without gaps.  With
+    ``keep_ids`` the token ids come along as ``ids``, ready for
+    ``training_sequences``.
     ``tokenizer`` is a tokenizer file, by default ``word_bpe_49k.json`` in the
     folder ``TOKENIZER_DIR`` names.  One task packs up to ``share_tokens``
     and ``share_pieces``.  Repeated rows are packed as often as
     they occur, null ids are kept, and an empty table gives no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = saved(tokenised_pieces(docs, tokenizer, capacity, end_id, id_column, text_column), "pieces")
+    pieces = saved(tokenised_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, keep_ids)
+                   .withColumn("piece_row", F.monotonically_increasing_id()), "pieces")
     total = pieces.agg(F.sum("length").alias("tokens"), F.count("*").alias("pieces")).first()
     shares = 1 + max((total["tokens"] or 0) // share_tokens, total["pieces"] // share_pieces)
-    columns = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint"}
+    columns = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint", "piece_row": "bigint"}
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "ids_crc32", "start"], ascending=False, kind="stable", ignore_index=True)
@@ -201,8 +207,21 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: in
         return rows.drop(columns="share")
 
     id_type = dict(pieces.dtypes)[id_column]
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64(id_column, "piece", "ids_crc32", F.monotonically_increasing_id()),
-                                              F.lit(shares)))
+    dealt = pieces.drop("ids").withColumn("share", F.pmod(F.xxhash64("piece_row"), F.lit(shares)))
     schema = ", ".join([f"`{id_column}` {id_type}", *(f"{c} {t}" for c, t in columns.items()),
-                        "share bigint", "sequence_id bigint", "offset bigint"]).replace("share bigint, ", "")
-    return dealt.groupBy("share").applyInPandas(place, schema)
+                        "sequence_id bigint", "offset bigint"])
+    placed = dealt.groupBy("share").applyInPandas(place, schema)
+    if keep_ids:
+        placed = placed.join(pieces.select("piece_row", "ids"), "piece_row")
+    return placed.drop("piece_row")
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of ``packed_sequences(..., keep_ids=True)``: ``sequence_id``, ``length`` and ``ids``.
+
+    ``ids`` holds the token ids of all its pieces in order, as little-endian
+    unsigned 32-bit integers.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    whole = F.reduce(pieces, F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), whole.alias("ids"))

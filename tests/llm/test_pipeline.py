@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import random
 import time
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerframe.llm import decontamination, line_dedup, secrets
+from ledgerframe.llm import decontamination, line_dedup, packing, secrets
 
 WORDS = "alder birch cedar dune ember fjord grove heath inlet jetty knoll ledge marsh north oasis peak quay ridge shoal tarn".split()
 
@@ -84,3 +86,10 @@ def test_every_stage_keeps_rows_and_columns_apart(spark, folder):
         assert 0 < kept.count() <= before
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.count() > 0 and pieces.where("offset + length > 4096").isEmpty()
+    sequences = packing.training_sequences(pieces)
+    tokens = pieces.agg(F.sum("length")).first()[0]
+    assert tuple(sequences.agg(F.sum("length"), F.sum(F.length("ids"))).first()) == (tokens, 4 * tokens)
+    whole = {r.sequence_id: bytes(r.ids) for r in sequences.collect()}
+    for r in pieces.collect():
+        ids = whole[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+        assert ids == bytes(r.ids) and crc32(ids) == r.ids_crc32

@@ -45,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each remaining document and their place in the training sequences."""
-    return packing.packed_sequences(docs, keep_ids=True)
+    """Token ids of each remaining document, as 16-bit integers, and their place in the training sequences."""
+    return packing.packed_sequences(docs, keep_ids=True, id_bytes=2)
 
 
 STAGES = [

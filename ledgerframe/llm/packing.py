@@ -74,15 +74,22 @@ class WordTokens(dict):
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
-                     id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False,
+                     id_bytes: int = 4) -> DataFrame:
     """One row per piece: the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
     A document is its token ids followed by ``end_id``; only one longer than
     ``capacity`` is cut.  ``ids`` holds a piece's ids as little-endian unsigned
-    32-bit integers, or null without ``keep_ids``.  Null and empty texts are one piece with the end id.
+    integers of ``id_bytes`` bytes, or null without ``keep_ids``; an id that does not fit is an error.  Null and empty texts are one piece with the end id.
     """
     row = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>"
 
+    def stored(part: bytes) -> bytes:
+        ids = np.frombuffer(part, "<u4")
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"token id {ids.max()} does not fit {id_bytes} bytes")
+        return ids.astype(f"<u{id_bytes}").tobytes()
+
     @F.pandas_udf(row)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordTokens(tokenizer)
@@ -92,7 +99,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
             for text in texts:
                 ids = known.ids(text or "") + end
                 out.append([{"piece": k, "start": k * capacity, "length": min(capacity, len(ids) // 4 - k * capacity),
-                             "ids_crc32": crc32(part), "ids": part if keep_ids else None}
+                             "ids_crc32": crc32(part), "ids": stored(part) if keep_ids else None}
                             for k in range(-(-len(ids) // (4 * capacity)))
                             for part in [ids[4 * capacity * k:4 * capacity * (k + 1)]]])
             yield pd.Series(out)
@@ -179,21 +186,22 @@ def pack(lengths: np.ndarray, capacity: int = 4096, groups: int = 512, small_sha
 
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1,
                      id_column: str = "doc_id", text_column: str = "text", share_tokens: int = 200_000_000, share_pieces: int = 2_000_000,
-                     keep_ids: bool = False) -> DataFrame:
+                     keep_ids: bool = False, id_bytes: int = 4) -> DataFrame:
     """Every piece of every document with its place in a training sequence.
 
     Returns the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` (of
     the piece's ids as unsigned 32-bit integers), ``sequence_id`` and
     ``offset``; the pieces of a sequence follow each other without gaps.  With
     ``keep_ids`` the token ids come along as ``ids``, ready for
-    ``training_sequences``.
+    ``training_sequences``; two ``id_bytes`` are enough for a vocabulary of
+    up to 65,536 tokens and halve what is stored and shuffled.
     ``tokenizer`` is a tokenizer file, by default ``word_bpe_49k.json`` in the
     folder ``TOKENIZER_DIR`` names.  One task packs up to ``share_tokens``
     and ``share_pieces``.  Repeated rows are packed as often as
     they occur, null ids are kept, and an empty table gives no rows.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = saved(tokenised_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, keep_ids)
+    pieces = saved(tokenised_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, keep_ids, id_bytes)
                    .withColumn("piece_row", F.monotonically_increasing_id()), "pieces")
     total = pieces.agg(F.sum("length").alias("tokens"), F.count("*").alias("pieces")).first()
     shares = 1 + max((total["tokens"] or 0) // share_tokens, total["pieces"] // share_pieces)
@@ -219,8 +227,8 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: in
 def training_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``packed_sequences(..., keep_ids=True)``: ``sequence_id``, ``length`` and ``ids``.
 
-    ``ids`` holds the token ids of all its pieces in order, as little-endian
-    unsigned 32-bit integers.
+    ``ids`` holds the token ids of all its pieces in order, as wide as they
+    were packed.
     """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     whole = F.reduce(pieces, F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))

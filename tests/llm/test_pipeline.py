@@ -9,6 +9,7 @@ import random
 import time
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,8 +89,8 @@ def test_every_stage_keeps_rows_and_columns_apart(spark, folder):
     assert pieces.count() > 0 and pieces.where("offset + length > 4096").isEmpty()
     sequences = packing.training_sequences(pieces)
     tokens = pieces.agg(F.sum("length")).first()[0]
-    assert tuple(sequences.agg(F.sum("length"), F.sum(F.length("ids"))).first()) == (tokens, 4 * tokens)
+    assert tuple(sequences.agg(F.sum("length"), F.sum(F.length("ids"))).first()) == (tokens, 2 * tokens)
     whole = {r.sequence_id: bytes(r.ids) for r in sequences.collect()}
     for r in pieces.collect():
-        ids = whole[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
-        assert ids == bytes(r.ids) and crc32(ids) == r.ids_crc32
+        ids = whole[r.sequence_id][2 * r.offset:2 * (r.offset + r.length)]
+        assert ids == bytes(r.ids) and crc32(np.frombuffer(ids, "<u2").astype("<u4").tobytes()) == r.ids_crc32

@@ -15,43 +15,19 @@ Totals can pass 38 digits, so they are kept in two parts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.functions.uint256 import uint256_decimal
+from ledgerframe.functions.wide import wide, wide_double, wide_plus, wide_total, wide_unit
 from ledgerframe.operators.tokens import token_decimals
 from ledgerframe.operators.transfers import ZERO_ADDRESS, filter_events
 from ledgerframe.session import shared_dir
 
-_EXACT = "decimal(38,0)"
 _WALLET = ("chain", "address", "contract_address")
 
 
-def _unit() -> Column:
-    return F.lit("1" + "0" * 20).cast(_EXACT)
-
-
-def _wide(high: Column, low: Column) -> Column:
-    """A whole number of any size as ``high`` times 10^20 plus a ``low`` from 0 to 10^20; such pairs compare like numbers."""
-    rest = F.pmod(low.cast(_EXACT), _unit())
-    carry = ((low.cast(_EXACT) - rest) / _unit()).cast(_EXACT)
-    return F.struct((high.cast(_EXACT) + carry).cast(_EXACT).alias("high"), rest.cast(_EXACT).alias("low"))
-
-
-def _plus(a: Column, b: Column, sign: int = 1) -> Column:
-    return _wide(a["high"] + sign * b["high"], a["low"] + sign * b["low"])
-
-
-def _total(amount: Column, window=None) -> Column:
-    parts = [F.sum(amount[part]) for part in ("high", "low")]
-    return _wide(*(part.over(window) if window is not None else part for part in parts))
-
-
-def _double(amount: Column) -> Column:
-    return amount["high"].cast("double") * F.lit(1e20) + amount["low"].cast("double")
-
-
 def valid_legs(logs: DataFrame) -> DataFrame:
     """Both sides of every transfer between two addresses with an amount above 0 and below 10^38."""
     events = (filter_events(logs).where((F.octet_length("topic2") >= 20) & (F.octet_length("topic3") >= 20))
@@ -66,23 +42,23 @@ def valid_legs(logs: DataFrame) -> DataFrame:
 
 def _hours(legs: DataFrame) -> DataFrame:
     """Per wallet, token and hour with transfers: the place reached on the line of receipts and on that of used amounts."""
-    rest = F.col("amount") % _unit()
+    rest = F.col("amount") % wide_unit()
     sign = F.when(F.col("received"), -1).otherwise(1)
     legs = legs.select(*_WALLET, F.date_trunc("hour", "block_time").alias("hour"), "block_time", "tx_hash", "log_index", "received",
-                       F.struct(((F.col("amount") - rest) / _unit()).cast("decimal(18,0)").alias("high"), rest.cast("decimal(20,0)").alias("low")).alias("part"))
+                       F.struct(((F.col("amount") - rest) / wide_unit()).cast("decimal(18,0)").alias("high"), rest.cast("decimal(20,0)").alias("low")).alias("part"))
     before = Window.partitionBy(*_WALLET, "hour").orderBy("block_time", "tx_hash", "log_index").rowsBetween(Window.unboundedPreceding, 0)
     signed = F.struct((F.col("part.high") * sign).alias("high"), (F.col("part.low") * sign).alias("low"))
     none = F.struct(F.lit(0).alias("high"), F.lit(0).alias("low"))
-    hours = legs.withColumn("owed", _total(signed, before)).groupBy(*_WALLET, "hour").agg(
-        _total(F.when(F.col("received"), F.col("part")).otherwise(none)).alias("got"),
-        _total(F.when(F.col("received"), none).otherwise(F.col("part"))).alias("sent"), F.max("owed").alias("peak"))
+    hours = legs.withColumn("owed", wide_total(signed, before)).groupBy(*_WALLET, "hour").agg(
+        wide_total(F.when(F.col("received"), F.col("part")).otherwise(none)).alias("got"),
+        wide_total(F.when(F.col("received"), none).otherwise(F.col("part"))).alias("sent"), F.max("owed").alias("peak"))
     so_far = Window.partitionBy(*_WALLET).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    hours = hours.withColumn("all_got", _total(F.col("got"), so_far)).withColumn("all_sent", _total(F.col("sent"), so_far))
-    owed_before = _plus(_plus(F.col("all_sent"), F.col("sent"), -1), _plus(F.col("all_got"), F.col("got"), -1), -1)
-    hours = hours.withColumn("top", _plus(owed_before, F.col("peak")))
-    nothing = _wide(F.lit(0), F.lit(0))
+    hours = hours.withColumn("all_got", wide_total(F.col("got"), so_far)).withColumn("all_sent", wide_total(F.col("sent"), so_far))
+    owed_before = wide_plus(wide_plus(F.col("all_sent"), F.col("sent"), -1), wide_plus(F.col("all_got"), F.col("got"), -1), -1)
+    hours = hours.withColumn("top", wide_plus(owed_before, F.col("peak")))
+    nothing = wide(F.lit(0), F.lit(0))
     hours = hours.withColumn("overdraft", F.greatest(F.max("top").over(so_far), nothing))
-    return hours.select(*_WALLET, "hour", F.col("all_got").alias("got"), _plus(F.col("all_sent"), F.col("overdraft"), -1).alias("used"), "overdraft")
+    return hours.select(*_WALLET, "hour", F.col("all_got").alias("got"), wide_plus(F.col("all_sent"), F.col("overdraft"), -1).alias("used"), "overdraft")
 
 
 def realised_gains(logs: DataFrame, hourly_prices: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -104,8 +80,8 @@ def realised_gains(logs: DataFrame, hourly_prices: DataFrame, tokens: DataFrame)
         F.struct(F.col("used").alias("at"), F.lit(None).cast("timestamp").alias("came"), F.col("hour").alias("went")))))
     order = Window.partitionBy(*_WALLET).orderBy("at", F.coalesce("came", "went"))
     ahead = order.rowsBetween(0, Window.unboundedFollowing)
-    start = F.coalesce(F.lag("at").over(order), _wide(F.lit(0), F.lit(0)))
-    stretches = ends.select(*_WALLET, _double(_plus(F.col("at"), start, -1)).alias("amount"),
+    start = F.coalesce(F.lag("at").over(order), wide(F.lit(0), F.lit(0)))
+    stretches = ends.select(*_WALLET, wide_double(wide_plus(F.col("at"), start, -1)).alias("amount"),
                             F.first("came", ignorenulls=True).over(ahead).alias("came"), F.first("went", ignorenulls=True).over(ahead).alias("went"))
     stretches = stretches.where("amount > 0 AND came IS NOT NULL AND went IS NOT NULL").groupBy(*_WALLET, "came", "went").agg(F.sum("amount").alias("amount"))
 
@@ -116,7 +92,7 @@ def realised_gains(logs: DataFrame, hourly_prices: DataFrame, tokens: DataFrame)
               .groupBy(*_WALLET).agg(F.sum("amount").alias("priced"), F.sum(F.col("amount") * F.col("bought")).alias("cost"),
                                      F.sum(F.col("amount") * F.col("sold_for")).alias("proceeds")))
     unit = F.pow(F.lit(10.0), F.coalesce("decimals", F.lit(18)).cast("double"))
-    amounts = {"sold": _double(F.col("used")), "uncovered": _double(F.col("overdraft")), "held": _double(_plus(F.col("got"), F.col("used"), -1)),
+    amounts = {"sold": wide_double(F.col("used")), "uncovered": wide_double(F.col("overdraft")), "held": wide_double(wide_plus(F.col("got"), F.col("used"), -1)),
                **{name: F.coalesce(name, F.lit(0.0)) for name in ("priced", "cost", "proceeds")}}
     return (last.join(values, list(_WALLET), "left").join(token_decimals(tokens), "contract_address", "left")
             .select(*_WALLET, *[(amount / unit).alias(name) for name, amount in amounts.items()]))

@@ -61,6 +61,8 @@ def names_at(moments: DataFrame, registrations: DataFrame, suffix: str = ".eth")
             .select(F.col("owner").alias("address"), F.concat("name", F.lit(suffix)).alias("domain"), start.alias("start"), end.alias("end"))
             .where("start < end").select("address", "domain", F.inline(_units(F.col("start"), F.col("end"))))
             .groupBy("address", "size", "at").agg(F.min("domain").alias("domain")))
+    # Spark judges the size of these rows by the registrations, not by the many units of each, and would broadcast them.
+    held = held.hint("merge")
     owners = registrations.select(F.col("owner").alias("address")).distinct()
     micros = F.unix_micros("time")
     inside = F.inline(F.array(*[F.struct(F.lit(size).alias("size"), F.floor(micros / F.lit(size).cast("decimal(12,0)")).cast("bigint").alias("at"))
@@ -81,7 +83,7 @@ def transfers_with_domains(logs: DataFrame, registrations: DataFrame) -> DataFra
     events = filter_events(logs).select("chain", "tx_hash", "log_index", "block_time", "contract_address",
                                         end("topic2").alias("from"), end("topic3").alias("to")).distinct()
     moments = events.select("block_time", F.explode(F.array("from", "to")).alias("address")).where("address IS NOT NULL")
-    names = names_at(moments.select("address", F.col("block_time").alias("time")).distinct(), registrations)
+    names = names_at(moments.select("address", F.col("block_time").alias("time")).distinct(), registrations).hint("merge")
     for side in ("from", "to"):
         events = events.join(names.select(F.col("address").alias(side), F.col("time").alias("block_time"), F.col("domain").alias(f"{side}_domain")),
                              [side, "block_time"], "left")

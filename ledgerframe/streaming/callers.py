@@ -40,7 +40,8 @@ def start_caller_join(spark: SparkSession, logs: str, transactions: str, target:
                       available_now: bool = True) -> StreamingQuery:
     """Start the join over two folders (or globs) of arriving Parquet files."""
     rows = events_with_callers(spark.readStream.schema(LOGS).parquet(logs), spark.readStream.schema(TRANSACTIONS).parquet(transactions))
-    writer = rows.writeStream.format("parquet").partitionBy("chain", "block_date").option("checkpointLocation", checkpoint)
+    # Each day is written by one task; otherwise every task would open a file for every day.
+    writer = rows.repartition("chain", "block_date").writeStream.format("parquet").partitionBy("chain", "block_date").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(target)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 from ledgerframe.sources.schemas import SCHEMAS
@@ -41,3 +42,12 @@ def test_events_find_their_transaction_in_any_order(spark, tmp_path):
     assert later == {(b"early log", 0): (True, b"s", None), (b"both", 1): (True, b"s", fee),
                      (b"early transaction", 5): (True, b"s", fee), (b"alone", 2): (False, None, None)}
     assert arrive(2, [], []) == later
+
+
+def test_a_day_is_written_to_one_file(spark, tmp_path):
+    for name, rows in (("logs", [log(bytes([k]), k) for k in range(40)]), ("transactions", [transaction(bytes([k])) for k in range(40)])):
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{tmp_path}/{name}/0")
+    start_caller_join(spark, f"{tmp_path}/logs/*", f"{tmp_path}/transactions/*", f"{tmp_path}/events", f"{tmp_path}/checkpoint").awaitTermination()
+    assert read_events_with_callers(spark, f"{tmp_path}/events").where("matched").count() == 40
+    assert len(glob.glob(f"{tmp_path}/events/*/*/*.parquet")) == 1

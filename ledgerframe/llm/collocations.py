@@ -15,11 +15,9 @@ and pairs, and gets back those that are frequent in the whole corpus.
 
 from __future__ import annotations
 
-import re
-import string
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,27 +27,34 @@ from ledgerframe.llm.common import saved
 #: Most words of a phrase, text bytes that one task holds, and the least number of groups.
 LONGEST, SHARE, GROUPS = 4, 1 << 24, 64
 
-_TOKEN = re.compile("[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
-_BREAKS = {c: -1 for c in ".,;:!?\n\x0b\x0c\r"}
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_NO_ROWS = pa.array([], pa.binary())
+#: In lower-cased bytes, every break becomes a comma and every tab a space.
+_MARKS = bytes.maketrans(b".;:!?\n\x0b\x0c\r\t", b",,,,,,,,, ")
+
+
+class _Numbers(dict):
+    """Numbers words as they come; a comma is -1."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) - 1
+        return number
 
 
 def _coded(table: pa.Table):
     """For each language of a group: its words, and all texts as one row of word numbers, -1 between pieces."""
-    langs = table.column("lang").to_pylist()
+    langs, texts = table.column("lang").to_pylist(), table.column("text").cast(pa.binary())
     for lang in sorted(set(langs)):
-        numbers, codes = dict(_BREAKS), []
+        numbers, codes = _Numbers({b",": -1}), []
         for at in (i for i, other in enumerate(langs) if other == lang):
-            tokens = _TOKEN.findall((table.column("text")[at].as_py() or "").translate(_LOWER))
-            codes.append(np.fromiter((numbers.setdefault(t, len(numbers) - len(_BREAKS)) for t in tokens), np.int32, len(tokens)))
+            tokens = (texts[at].as_py() or b"").lower().translate(_MARKS).replace(b",", b" , ").split()
+            codes.append(np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens)))
             codes.append(np.array([-1], np.int32))
-        yield lang, list(numbers)[len(_BREAKS):], np.concatenate([*codes, np.full(LONGEST, -1, np.int32)])
+        yield lang, list(numbers)[1:], np.concatenate([*codes, np.full(LONGEST, -1, np.int32)])
 
 
-def _digests(lang: str, words: list[str], codes: np.ndarray):
+def _digests(lang: str, words: list[bytes], codes: np.ndarray):
     """Digests of the words, of the distinct pairs, and for each place the number of its pair (-1: none)."""
-    single = np.fromiter((xxhash.xxh64_intdigest(f"{lang} {word}") for word in words), np.uint64, len(words))
+    head = f"{lang} ".encode()
+    single = np.fromiter((xxhash.xxh64_intdigest(head + word) for word in words), np.uint64, len(words))
     at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
     pairs, number = np.unique(codes[at].astype(np.int64) << 32 | codes[at + 1], return_inverse=True)
     double = single[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + single[pairs & 0xFFFFFFFF] * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -111,11 +116,12 @@ def longest_phrases(docs: DataFrame, min_count: int = 30, lang_column: str = "la
                        np.where(third[:last], codes[3:last + 3], -1)]
             starts = (columns[0] >= 0) & np.append(np.isin(single, frequent), False)[columns[0]]
             edges = pa.table([c[starts] for c in columns], names=list("abcd")).group_by(list("abcd")).aggregate([([], "count_all")])
-            names = words + [""]
-            phrases = [" ".join(names[k] for k in edge if k >= 0) for edge in zip(*(edges.column(c).to_pylist() for c in "abcd"))]
-            counts = edges.column("count_all").to_pylist() + [int((codes >= 0).sum())]
-            tables.append(pa.table({"lang": pa.array([lang] * len(counts), pa.string()), "phrase": pa.array(phrases + [""], pa.string()),
-                                    "n": pa.array(counts, pa.int64())}))
+            # A missing word is -1 and takes the empty string at the end.
+            first, later = pa.array([*words, b""], pa.binary()), pa.array([*(b" " + word for word in words), b""], pa.binary())
+            parts = [names.take(pa.array(edges.column(c).to_numpy() % len(names))) for names, c in zip((first, later, later, later), "abcd")]
+            phrases = pa.chunked_array([pc.binary_join_element_wise(*parts, b"").cast(pa.string()), pa.array([""])])
+            counts = np.append(edges.column("count_all").to_numpy(), (codes >= 0).sum())
+            tables.append(pa.table({"lang": pa.array([lang] * len(counts), pa.string()), "phrase": phrases, "n": pa.array(counts, pa.int64())}))
         return pa.concat_tables(tables)
 
     known = _frequent_digests(grouped, groups, min_count)

@@ -3,23 +3,24 @@
 Two words are near if one inserted, deleted or replaced code point turns one
 into the other.  Outside the half in which that happens, near words agree, so
 each word is filed under what lies outside either half, and near words meet
-in a block.  A crowded block is filed again, by the halves of that half.
-
-A block's words are sorted, and each is compared with those after it by an
-edit-distance table of which only the diagonal band is kept.  Neighbouring
-words of the list share a prefix, and the rows of that prefix are reused.
-Where no entry of a row is one or less, all words with that prefix are
-skipped.  Blocks whose words differ at the start are sorted from the end.
+in a block.  A crowded block, or one of long words, is filed again, by the
+halves of that half.
+
+Only the halves are compared, by an edit-distance table of which the diagonal
+band is kept.  A block's halves are sorted, so those with the same prefix are
+neighbours, and each two prefixes get their entries once, for all words that
+have them.  Where no entry is one or less, all these words are skipped.  Many
+blocks are worked on together, one code point at a time.
 """
 
 from __future__ import annotations
 
 import re
-import string
-from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,16 @@ from ledgerframe.llm.common import saved
 #: A word: letters of the Latin alphabet and its western European accents.
 RUNS = re.compile("[A-Za-zÀ-ÿ]+")
 
-#: Words in one block, and distinct words that a task counts before it passes them on.
-BLOCK, COUNTED = 2_000, 1 << 19
+#: Words in one block, code points that are compared of each, and distinct words that a task counts before it passes them on.
+BLOCK, COMPARED, COUNTED = 2_000, 64, 1 << 19
 
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+#: Code points of the blocks that are compared at once, and pairs of prefixes that are continued at once.
+CELLS, PAIRS = 1 << 19, 1 << 16
 
 
-def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``word`` and ``n``: how often each run of letters occurs in all texts, with A-Z in lower case."""
+def word_counts(docs: DataFrame, text_column: str = "text", min_length: int = 1) -> DataFrame:
+    """``word`` and ``n``: how often each run of ``min_length`` letters or more occurs in all texts, with A-Z in lower case."""
+    runs = re.compile(f"{RUNS.pattern[:-1]}{{{max(min_length, 1)},}}")
 
     def count(batches):
         def rows():
@@ -44,7 +47,7 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(RUNS.findall((text.as_py() or "").translate(_LOWER)))
+                seen.update(runs.findall((text.as_py() or "").encode().lower().decode()))  # Bytes have only A-Z lowered.
                 if len(seen) > COUNTED:
                     yield rows()
                     seen.clear()
@@ -54,39 +57,64 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def near_pairs(words: list[str]) -> list[tuple[int, int]]:
-    """Places of the words in a sorted list without repeats that are one edit apart."""
-    found = []
-    for i, word in enumerate(words):
-        size = len(word)
-        # Row d: distances of the other word's first d code points to the first d - 1, d and d + 1 of this one; 2 is two or more.
-        rows, j, before = [(2, 0, 1)], i + 1, word
-        if j < len(words):
-            while len(rows) <= size and words[j].startswith(word[:len(rows)]):
-                rows.append((1, 0, 1))
-        while j < len(words):
-            other, depth = words[j], 0
-            limit = min(len(rows) - 1, len(other))
-            while depth < limit and other[depth] == before[depth]:
-                depth += 1
-            del rows[depth + 1:]
-            left, same, right = rows[-1]
-            while depth < len(other) and min(left, same, right) < 2:
-                c = other[depth]
-                new_left = min(same + 1, left + (depth < 1 or depth > size or c != word[depth - 1]))
-                new_same = min(same + (depth >= size or c != word[depth]), right + 1, new_left + 1) if depth < size else 2
-                right = min(right + (c != word[depth + 1]), new_same + 1) if depth + 1 < size else 2
-                left, same = min(new_left, 2), min(new_same, 2)
-                right, depth = min(right, 2), depth + 1
-                rows.append((left, same, right))
-            before = other
-            if min(left, same, right) > 1:
-                j = bisect_left(words, other[:depth] + "\U0010FFFF", j + 1)
-                continue
-            if abs(size - len(other)) < 2 and rows[-1][size - len(other) + 1] == 1:
-                found.append((i, j))
-            j += 1
-    return found
+def near_pairs(words: np.ndarray, block: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that are one edit apart, within each block.
+
+    ``block`` numbers the block of each word, in ascending order.  Words of
+    block ``b`` have ``shorter[b]`` code points or one more; two of the longer
+    ones are not compared.
+    """
+    width = int(shorter.max()) + 1
+    order = np.lexsort((words, block))
+    codes = words[order].astype(f"U{width}").view(np.uint32).reshape(-1, width)
+    block = block[order]
+    short = np.append(0, np.cumsum(codes[np.arange(len(block)), shorter[block]] == 0))
+
+    # Prefixes of each length, numbered in order: the first word of each, its continuations, and whether a shorter word has it.
+    new = np.append(True, block[1:] != block[:-1])
+    firsts, nexts, has_short = [np.flatnonzero(new)], [], [None]
+    for depth in range(width):
+        new[1:] |= codes[1:, depth] != codes[:-1, depth]
+        firsts.append(np.flatnonzero(new))
+        ends = np.append(firsts[-1], len(block))
+        nexts.append(np.searchsorted(ends, np.append(firsts[-2], len(block))))
+        has_short.append(short[ends[1:]] > short[ends[:-1]])
+
+    # Distances of two prefixes of equal length (same), and of either without its last code point to the other; 2 is two or more.
+    roots = np.arange(len(firsts[0]))
+    left, same = np.full(len(roots), 2, np.int8), np.zeros(len(roots), np.int8)
+    waiting, found = [(0, roots, roots, left, same, left)], [(roots[:0], roots[:0])]
+    while waiting:
+        depth, a, b, left, same, right = waiting.pop()
+        after, first = nexts[depth], firsts[depth + 1]
+        wide = after[b + 1] - after[b]
+        number = (after[a + 1] - after[a]) * wide
+        ends = np.cumsum(number)
+        if len(a) > 1 and ends[-1] > PAIRS:
+            half = len(a) // 2
+            waiting += [(depth, *(x[part] for x in (a, b, left, same, right))) for part in (slice(half), slice(half, None))]
+            continue
+        pair = np.repeat(np.arange(len(a)), number)
+        row, column = np.divmod(np.arange(len(pair)) - (ends - number)[pair], wide[pair])
+        a, b = after[a][pair] + row, after[b][pair] + column
+        i, j = first[a], first[b]
+        x, y, last_x, last_y = codes[i, depth], codes[j, depth], codes[i, depth - 1], codes[j, depth - 1]
+        hope = (same[pair] == 0) | (x == y) | (last_x == y) | (x == last_y)
+        keep = np.flatnonzero(hope & (a <= b) & (has_short[depth + 1][a] | has_short[depth + 1][b]))
+        pair, a, b, i, j, x, y = (v[keep] for v in (pair, a, b, i, j, x, y))
+        before = same[pair]
+        left = np.minimum(left[pair] + (last_x[keep] != y), before + 1)
+        right = np.minimum(right[pair] + (x != last_y[keep]), before + 1)
+        same = np.minimum(before + (x != y), np.minimum(left, right) + 1)
+        ended = shorter[block[i]] == depth
+        distance = np.where(x != 0, right, np.where(y != 0, left, same))
+        near = ended & (distance == 1)
+        found.append((order[i[near]], order[j[near]]))
+        going = ~ended & (np.minimum(np.minimum(left, right), same) < 2)
+        if going.any():
+            waiting.append((depth + 1, a[going], b[going], *(np.minimum(v[going], 2) for v in (left, same, right))))
+    i, j = (np.concatenate(side) for side in zip(*found))
+    return i, j
 
 
 def _halved(zones: DataFrame) -> DataFrame:
@@ -103,21 +131,30 @@ def near_words(words: DataFrame, most: int = BLOCK) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            pairs = []
-            for size, low, high, members in zip(*(batch.column(k) for k in range(4))):
-                size, low, high = size.as_py(), low.as_py(), high.as_py()
-                turn = -1 if low < size - high else 1
-                known = sorted((m["word"][::turn], m["n"]) for m in members.as_py())
-                for i, j in near_pairs([word for word, _ in known]):
-                    (a, n), (b, m) = known[i], known[j]
-                    a, b = a[::turn], b[::turn]
-                    # Pairs of the longer length meet in their own blocks, and each pair counts where its first difference lies.
-                    first = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), size)
-                    if min(len(a), len(b)) == size and (low <= first < high or first == high == size):
-                        pairs += [(a, n, b, m), (b, m, a, n)]
-            columns = list(zip(*pairs)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64()) * 2)],
-                                             ["word", "n", "other", "other_n"])
+            lengths = pc.subtract(batch["high"], batch["low"]).to_numpy()
+            counts = pc.list_value_length(batch["members"]).to_numpy()
+            start, count, longest = 0, 0, 0
+            for k, (length, members) in enumerate(zip(lengths.tolist(), counts.tolist())):
+                if k > start and (count + members) * (max(longest, length) + 1) > CELLS:
+                    yield pairs(batch.slice(start, k - start), lengths[start:k], counts[start:k])
+                    start, count, longest = k, 0, 0
+                count, longest = count + members, max(longest, length)
+            if len(counts):
+                yield pairs(batch.slice(start), lengths[start:], counts[start:])
+
+    def pairs(blocks, lengths, counts):
+        members = blocks["members"].flatten()
+        part, n = members.field("part"), members.field("n")
+        parts, block = part.to_numpy(zero_copy_only=False).astype(str), np.repeat(np.arange(len(counts)), counts)
+        i, j = near_pairs(parts, block, lengths)
+        # Each pair counts where its first difference lies. If that is the end of the zone, the next zone has it, unless the word ends.
+        same_start = np.char.startswith(parts[i], parts[j]) | np.char.startswith(parts[j], parts[i])
+        last = pc.equal(blocks["high"], blocks["size"]).to_numpy(zero_copy_only=False)
+        keep = ~same_start | last[block[i]]
+        i, j = np.concatenate([i[keep], j[keep]]), np.concatenate([j[keep], i[keep]])
+        words = pc.binary_join_element_wise(blocks["head"].take(pa.array(block)), part, blocks["tail"].take(pa.array(block)), "")
+        i, j = pa.array(i), pa.array(j)
+        return pa.RecordBatch.from_arrays([words.take(i), n.take(i), words.take(j), n.take(j)], ["word", "n", "other", "other_n"])
 
     length = F.char_length("word")
     zones = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("size"))
@@ -125,11 +162,13 @@ def near_words(words: DataFrame, most: int = BLOCK) -> DataFrame:
     while True:
         zones = saved(_halved(zones), "zones")
         counts = saved(zones.groupBy(*block).count().where("count > 1"), "blocks")
-        crowded = (F.col("count") > most) & (F.col("high") - F.col("low") > 1)
-        members = F.collect_list(F.struct("word", "n")).alias("members")
-        blocks = zones.join(counts.where(~crowded), block).groupBy(*block).agg(members).select("size", "low", "high", "members")
-        pairs = blocks.mapInArrow(compare, "word string, n bigint, other string, other_n bigint")
-        found = pairs if found is None else found.unionByName(pairs)
+        compared = F.col("high") - F.col("low")
+        crowded = (compared > 1) & ((F.col("count") > most) | (compared > COMPARED))
+        parts = zones.select(*block, "n", F.expr("substring(word, low + 1, char_length(word) - size + high - low)").alias("part"))
+        members = F.collect_list(F.struct("part", "n")).alias("members")
+        near = (parts.join(counts.where(~crowded), block).groupBy(*block).agg(members)
+                .mapInArrow(compare, "word string, n bigint, other string, other_n bigint"))
+        found = near if found is None else found.unionByName(near)
         if counts.where(crowded).isEmpty():
             return found
         zones = zones.join(counts.where(crowded), block, "left_semi").select("word", "n", "size", "low", "high")
@@ -146,7 +185,7 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     from form to form, ``n_near`` counts the near words.  Null texts have no
     words; other columns are not read.
     """
-    words = saved(word_counts(docs, text_column).where((F.char_length("word") >= min_length) & (F.col("n") >= min_count)), "words")
+    words = saved(word_counts(docs, text_column, min_length).where(F.col("n") >= min_count), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best")
     near = near_words(words, most).groupBy("word").agg(F.count("*").alias("n_near"), best)
     form = -F.col("best.rank") >= factor * F.col("n")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerframe.llm import spelling
@@ -58,3 +60,36 @@ def test_variants_equal_a_comparison_of_all_words(spark, most):
 
 def test_no_texts_give_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_long_words_are_compared_in_parts(spark):
+    rng = random.Random(5)
+    long = ["".join(rng.choices("abc", k=size)) for size in (150, 700)]
+    texts = [" ".join([w, *(variants(rng, w) for _ in range(6))] * n) for w in long for n in (3, 4)]
+    rows = spelling.spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in rows} == expected(texts)
+
+
+@pytest.mark.parametrize("pairs", [1, 1 << 16])
+def test_near_pairs_of_several_blocks(monkeypatch, pairs):
+    monkeypatch.setattr(spelling, "PAIRS", pairs)
+    rng = random.Random(6)
+    shorter, words, block = [0, 1, 3, 4, 5], [], []
+    for b, size in enumerate(shorter):
+        members = sorted({"".join(rng.choices("abc", k=size + rng.randrange(2))) for _ in range(60)})
+        rng.shuffle(members)
+        words += members
+        block += [b] * len(members)
+    found = zip(*(side.tolist() for side in spelling.near_pairs(np.array(words), np.array(block), np.array(shorter))))
+    near = [(i, j) for i in range(len(words)) for j in range(i + 1, len(words)) if block[i] == block[j]
+            and one_edit(words[i], words[j]) and min(len(words[i]), len(words[j])) == shorter[block[i]]]
+    assert sorted(tuple(sorted(pair)) for pair in found) == near
+
+
+def test_full_blocks_take_little_time():
+    rng = random.Random(7)
+    blocks = [sorted({"".join(rng.choices("abcdefghijklmnop", k=4 + rng.randrange(2))) for _ in range(spelling.BLOCK)}) for _ in range(10)]
+    words, block = np.array([w for b in blocks for w in b]), np.repeat(np.arange(10), [len(b) for b in blocks])
+    start = time.process_time()
+    spelling.near_pairs(words, block, np.full(10, 4))
+    assert time.process_time() - start < 5

wallet_realised_gains: deal legs and hours once each

Symptom: The report moved eight times its input between tasks, most of it the same wallets and hours again.
Evidence: Over ten times sf0.1 it wrote 418 MB and read 444 MB of shuffle. Saving the hours lost their partitioning, so totals, stretches and values were each dealt by wallet anew.
Fix: Deal legs by token and hour, which also serves the join with the hourly prices. Hours then carry their price, and one pass over each wallet gives totals, stretches and values.
Effect: at 1 GB of input CPU 1258 -> 1012 s, shuffle 4.49 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 367 -> 437 MB; at 6 GB of input CPU 4663 -> 3699 s, shuffle 26.60 -> 16.62 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1186 -> 900 s, shuffle 4.49 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 367 -> 437 MB.

@@ -15,7 +15,7 @@ Totals can pass 38 digits, so they are kept in two parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
@@ -23,11 +23,14 @@ from ledgerframe.functions.uint256 import uint256_decimal
 from ledgerframe.functions.wide import wide, wide_double, wide_plus, wide_total, wide_unit
 from ledgerframe.operators.tokens import token_decimals
 from ledgerframe.operators.transfers import ZERO_ADDRESS, filter_events
-from ledgerframe.session import shared_dir
 
 _WALLET = ("chain", "address", "contract_address")
 
 
+def _nothing() -> Column:
+    return wide(F.lit(0), F.lit(0))
+
+
 def valid_legs(logs: DataFrame) -> DataFrame:
     """Both sides of every transfer between two addresses with an amount above 0 and below 10^38."""
     events = (filter_events(logs).where((F.octet_length("topic2") >= 20) & (F.octet_length("topic3") >= 20))
@@ -40,59 +43,68 @@ def valid_legs(logs: DataFrame) -> DataFrame:
             .where(F.col("address") != F.lit(ZERO_ADDRESS)))
 
 
-def _hours(legs: DataFrame) -> DataFrame:
-    """Per wallet, token and hour with transfers: the place reached on the line of receipts and on that of used amounts."""
+def _hours(legs: DataFrame, hourly_prices: DataFrame) -> DataFrame:
+    """Per wallet, token and hour with transfers: the place reached on the line of receipts and on that of used amounts, and the price.
+
+    Legs are dealt by token and hour.  That serves the order within the hour,
+    the totals and the prices, so legs move once, and a busy token is spread
+    over its hours.
+    """
     rest = F.col("amount") % wide_unit()
     sign = F.when(F.col("received"), -1).otherwise(1)
     legs = legs.select(*_WALLET, F.date_trunc("hour", "block_time").alias("hour"), "block_time", "tx_hash", "log_index", "received",
                        F.struct(((F.col("amount") - rest) / wide_unit()).cast("decimal(18,0)").alias("high"), rest.cast("decimal(20,0)").alias("low")).alias("part"))
-    before = Window.partitionBy(*_WALLET, "hour").orderBy("block_time", "tx_hash", "log_index").rowsBetween(Window.unboundedPreceding, 0)
+    wallet_hour = ("contract_address", "hour", "chain", "address")
+    before = Window.partitionBy(*wallet_hour).orderBy("block_time", "tx_hash", "log_index").rowsBetween(Window.unboundedPreceding, 0)
     signed = F.struct((F.col("part.high") * sign).alias("high"), (F.col("part.low") * sign).alias("low"))
     none = F.struct(F.lit(0).alias("high"), F.lit(0).alias("low"))
-    hours = legs.withColumn("owed", wide_total(signed, before)).groupBy(*_WALLET, "hour").agg(
+    hours = legs.repartition("contract_address", "hour").withColumn("owed", wide_total(signed, before)).groupBy(*wallet_hour).agg(
         wide_total(F.when(F.col("received"), F.col("part")).otherwise(none)).alias("got"),
         wide_total(F.when(F.col("received"), none).otherwise(F.col("part"))).alias("sent"), F.max("owed").alias("peak"))
+    hours = hours.join(hourly_prices.select("contract_address", "hour", "price"), ["contract_address", "hour"], "left")
     so_far = Window.partitionBy(*_WALLET).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     hours = hours.withColumn("all_got", wide_total(F.col("got"), so_far)).withColumn("all_sent", wide_total(F.col("sent"), so_far))
     owed_before = wide_plus(wide_plus(F.col("all_sent"), F.col("sent"), -1), wide_plus(F.col("all_got"), F.col("got"), -1), -1)
     hours = hours.withColumn("top", wide_plus(owed_before, F.col("peak")))
-    nothing = wide(F.lit(0), F.lit(0))
-    hours = hours.withColumn("overdraft", F.greatest(F.max("top").over(so_far), nothing))
-    return hours.select(*_WALLET, "hour", F.col("all_got").alias("got"), wide_plus(F.col("all_sent"), F.col("overdraft"), -1).alias("used"), "overdraft")
+    hours = hours.withColumn("overdraft", F.greatest(F.max("top").over(so_far), _nothing()))
+    return hours.select(*_WALLET, "hour", "price", "got", "sent", "all_got", wide_plus(F.col("all_sent"), F.col("overdraft"), -1).alias("all_used"), "overdraft")
 
 
 def realised_gains(logs: DataFrame, hourly_prices: DataFrame, tokens: DataFrame) -> DataFrame:
     """What every wallet sold, still holds and gained of every token that it moved.
 
-    ``hourly_prices`` has ``contract_address``, ``hour`` and ``price``.
-    Returns ``sold``, ``uncovered`` (sent without holding it) and ``held``,
-    then ``priced`` (the part of ``sold`` with a price both when it came and
-    when it went) with its ``cost`` and ``proceeds`` in USD.  Amounts are
-    exact before they are scaled by the token's decimals (18 if not listed).
+    ``hourly_prices`` has ``contract_address``, ``hour`` and ``price``, one
+    row at most for a token and hour.  Returns ``sold``, ``uncovered`` (sent
+    without holding it) and ``held``, then ``priced`` (the part of ``sold``
+    with a price both when it came and when it went) with its ``cost`` and
+    ``proceeds`` in USD.  Amounts are exact before they are scaled by the
+    token's decimals (18 if not listed).
     """
-    shared_dir(logs.sparkSession)
-    hours = _hours(valid_legs(logs)).checkpoint()
-    last = hours.groupBy(*_WALLET).agg(F.max(F.struct("hour", "got", "used", "overdraft")).alias("last")).select(*_WALLET, "last.*")
-
     # The ends of all hours on the line; what lies between two neighbours came in one hour and went in one hour.
-    ends = hours.select(*_WALLET, F.inline(F.array(
-        F.struct(F.col("got").alias("at"), F.col("hour").alias("came"), F.lit(None).cast("timestamp").alias("went")),
-        F.struct(F.col("used").alias("at"), F.lit(None).cast("timestamp").alias("came"), F.col("hour").alias("went")))))
-    order = Window.partitionBy(*_WALLET).orderBy("at", F.coalesce("came", "went"))
-    ahead = order.rowsBetween(0, Window.unboundedFollowing)
-    start = F.coalesce(F.lag("at").over(order), wide(F.lit(0), F.lit(0)))
-    stretches = ends.select(*_WALLET, wide_double(wide_plus(F.col("at"), start, -1)).alias("amount"),
-                            F.first("came", ignorenulls=True).over(ahead).alias("came"), F.first("went", ignorenulls=True).over(ahead).alias("went"))
-    stretches = stretches.where("amount > 0 AND came IS NOT NULL AND went IS NOT NULL").groupBy(*_WALLET, "came", "went").agg(F.sum("amount").alias("amount"))
-
-    def priced(when: str, name: str) -> DataFrame:
-        return hourly_prices.select("contract_address", F.col("hour").alias(when), F.col("price").alias(name))
-
-    values = (stretches.join(priced("came", "bought"), ["contract_address", "came"]).join(priced("went", "sold_for"), ["contract_address", "went"])
-              .groupBy(*_WALLET).agg(F.sum("amount").alias("priced"), F.sum(F.col("amount") * F.col("bought")).alias("cost"),
-                                     F.sum(F.col("amount") * F.col("sold_for")).alias("proceeds")))
+    # An hour that adds nothing to a line has no end of its own there.
+    ends = _hours(valid_legs(logs), hourly_prices).select(*_WALLET, "hour", "price", F.inline(F.array(
+        F.struct(F.lit(True).alias("received"), F.col("all_got").alias("at"), F.col("got").alias("added"), F.lit(None).alias("overdraft")),
+        F.struct(F.lit(False).alias("received"), F.col("all_used").alias("at"), F.col("sent").alias("added"), F.col("overdraft"))))).where(F.col("added") != _nothing())
+
+    # Read from the last end to the first, the hour in which a stretch came or went is that of the last such end passed.
+    back = Window.partitionBy(*_WALLET).orderBy(F.desc("at"), F.desc("hour"))
+    start = F.coalesce(F.lead("at").over(back), _nothing())
+
+    def price_when(received: bool) -> Column:
+        # Kept in a struct, so that an hour without a price is not passed over.
+        quote = F.when((F.col("received") == received) & F.col("hour").isNotNull(), F.struct("price"))
+        return F.last(quote, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))["price"]
+
+    stretches = ends.select(*_WALLET, "received", "at", "overdraft", wide_double(wide_plus(F.col("at"), start, -1)).alias("amount"),
+                            price_when(True).alias("bought"), price_when(False).alias("sold_for"))
+    # Wallets of an unknown chain are listed without values.
+    priced = F.when(F.col("chain").isNotNull() & F.col("bought").isNotNull() & F.col("sold_for").isNotNull(), F.col("amount"))
+    totals = stretches.groupBy(*_WALLET).agg(
+        F.max(F.when(F.col("received"), F.col("at"))).alias("got"), F.max(F.when(~F.col("received"), F.col("at"))).alias("used"), F.max("overdraft").alias("overdraft"),
+        F.sum(priced).alias("priced"), F.sum(priced * F.col("bought")).alias("cost"), F.sum(priced * F.col("sold_for")).alias("proceeds"))
+    totals = totals.select(*_WALLET, *[F.coalesce(name, _nothing()).alias(name) for name in ("got", "used", "overdraft")], "priced", "cost", "proceeds")
     unit = F.pow(F.lit(10.0), F.coalesce("decimals", F.lit(18)).cast("double"))
     amounts = {"sold": wide_double(F.col("used")), "uncovered": wide_double(F.col("overdraft")), "held": wide_double(wide_plus(F.col("got"), F.col("used"), -1)),
                **{name: F.coalesce(name, F.lit(0.0)) for name in ("priced", "cost", "proceeds")}}
-    return (last.join(values, list(_WALLET), "left").join(token_decimals(tokens), "contract_address", "left")
+    return (totals.join(token_decimals(tokens), "contract_address", "left")
             .select(*_WALLET, *[(amount / unit).alias(name) for name, amount in amounts.items()]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict, deque
 
 import pytest
@@ -79,3 +80,32 @@ def test_overdrafts_huge_amounts_and_repeated_rows(spark):
     prices = spark.createDataFrame([(token, start + dt.timedelta(hours=h), 1.0 + h % 5) for h in range(0, 34) if h % 7],
                                    "contract_address binary, hour timestamp, price double")
     check(logs, prices, spark.createDataFrame([(token, "T", 6)], SCHEMAS["tokens"]))
+
+
+def test_rows_without_a_token_chain_or_time(spark):
+    """Logs made up for the test: unknown tokens and chains are kept but have no price, unknown times come first."""
+    token, a, b, nobody = b"t" * 20, b"a" * 20, b"b" * 20, bytes(20)
+    names, rows = SCHEMAS["logs"].names, []
+    for k, (chain, contract, hour, sender, recipient, amount) in enumerate([
+            ("c", None, 0, nobody, a, 5), ("c", None, 1, a, b, 3), (None, token, 0, nobody, a, 4), (None, token, 1, a, b, 6),
+            ("c", token, None, nobody, a, 2), ("c", token, 1, nobody, a, 2), ("c", token, 2, a, b, 3)]):
+        at = None if hour is None else dt.datetime(2024, 5, 1, hour)
+        row = dict(chain=chain, tx_hash=bytes([k]), log_index=0, block_time=at, block_date=None, block_number=1, contract_address=contract,
+                   topic1=TRANSFER_SIGNATURE, topic2=bytes(12) + sender, topic3=bytes(12) + recipient, topic4=None, data=amount.to_bytes(32, "big"))
+        rows += [tuple(row[n] for n in names)] * 2
+    prices = spark.createDataFrame([(t, dt.datetime(2024, 5, 1, h), h + 1.0) for h in range(3) for t in (token, None)],
+                                   "contract_address binary, hour timestamp, price double")
+    logs = spark.createDataFrame(rows, "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in SCHEMAS["logs"]) + ">")
+    gains = realised_gains(logs, prices, spark.createDataFrame([(token, "T", 0), (None, "N", 0)], "contract_address binary, symbol string, decimals int"))
+    found = {(r.chain, r.contract_address and bytes(r.contract_address), bytes(r.address)): [round(v * (1 if r.contract_address else 1e18), 6) for v in r[3:]] for r in gains.collect()}
+    assert found == {("c", None, a): [3, 0, 2, 0, 0, 0], ("c", None, b): [0, 0, 3, 0, 0, 0],
+                     (None, token, a): [4, 2, 0, 0, 0, 0], (None, token, b): [0, 0, 6, 0, 0, 0],
+                     ("c", token, a): [3, 0, 1, 3, 6, 9], ("c", token, b): [0, 0, 3, 0, 0, 0]}
+
+
+def test_hours_are_dealt_by_wallet_only_once(spark):
+    """Totals, stretches and their values all follow from one deal of the hours."""
+    logs = spark.createDataFrame([], SCHEMAS["logs"])
+    prices = spark.createDataFrame([], "contract_address binary, hour timestamp, price double")
+    plan = realised_gains(logs, prices, spark.createDataFrame([], SCHEMAS["tokens"]))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(chain#\d+, address#\d+, contract_address#\d+, \d+\)", plan)) == 1

lookalike_addresses: find contacts and look-alikes in one pass

Symptom: The report moved nine times its input between tasks.
Evidence: Over ten times sf0.1 it wrote 371 MB and read 442 MB of shuffle. Contacts and look-alikes came from two aggregations of the same transfers, and each was dealt out again to be joined.
Fix: Fold transfers to one row per sender and recipient, deal these once by wallet and digits, and match each partner with the contacts of its group there. No self-join is left.
Effect: at 1 GB of input CPU 479 -> 416 s, shuffle 3.76 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1972 -> 1524 s, shuffle 22.58 -> 13.79 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 426 -> 364 s, shuffle 3.76 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -7,7 +7,7 @@ puts it into the wallet's history, from where it may be copied by mistake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
@@ -32,15 +32,21 @@ def lookalike_addresses(transfers: DataFrame, digits: int = 4) -> DataFrame:
     ``wallet``, ``contact``, ``lookalike``, ``seen_at`` (its first transfer
     with the wallet) and ``n_paid`` (how often the wallet has paid it).
 
-    Transfers are first folded to one row per wallet and partner, so however
+    Transfers are first folded to one row per sender and recipient, so however
     busy an address is, only partners with equal digits are compared.
     """
-    sides = F.inline(F.array(F.struct(F.col("from").alias("wallet"), F.col("to").alias("partner"), F.col("paid").alias("out")),
-                             F.struct(F.col("to").alias("wallet"), F.col("from").alias("partner"), F.lit(False).alias("out"))))
-    partners = transfers.select("chain", "block_time", sides).groupBy("chain", "wallet", "partner").agg(
-        F.min("block_time").alias("seen_at"), F.min(F.when(F.col("out"), F.col("block_time"))).alias("paid_at"), F.count_if("out").alias("n_paid"))
+    pairs = transfers.where("`from` IS NOT NULL AND `to` IS NOT NULL AND chain IS NOT NULL").groupBy("chain", "from", "to").agg(
+        F.min("block_time").alias("seen_at"), F.min(F.when(F.col("paid"), F.col("block_time"))).alias("paid_at"), F.count_if("paid").alias("n_paid"))
+    sides = pairs.select("chain", F.inline(F.array(
+        F.struct(F.col("from").alias("wallet"), F.col("to").alias("partner"), "seen_at", "paid_at", "n_paid"),
+        F.struct(F.col("to").alias("wallet"), F.col("from").alias("partner"), "seen_at", F.lit(None).alias("paid_at"), F.lit(0).alias("n_paid")))))
     text = F.hex("partner")
-    partners = partners.withColumn("digits", F.concat(F.left(text, F.lit(digits)), F.right(text, F.lit(digits))))
-    contacts = partners.where("paid_at IS NOT NULL").select("chain", "wallet", "digits", F.col("partner").alias("contact"), F.col("paid_at").alias("known_at"))
-    return (contacts.join(partners, ["chain", "wallet", "digits"]).where("partner != contact AND seen_at > known_at")
-            .select("chain", "wallet", "contact", F.col("partner").alias("lookalike"), "seen_at", "n_paid"))
+    alike = ("chain", "wallet", "digits")
+    contact = F.when(F.col("paid_at").isNotNull(), F.struct(F.col("partner").alias("contact"), F.col("paid_at").alias("known_at")))
+    # Dealt by wallet and digits, both directions of a pair meet with all partners that look alike.
+    partners = (sides.withColumn("digits", F.concat(F.left(text, F.lit(digits)), F.right(text, F.lit(digits)))).repartition(*alike)
+                .groupBy(*alike, "partner").agg(F.min("seen_at").alias("seen_at"), F.sum("n_paid").alias("n_paid"), F.min(contact).alias("contact")))
+    return (partners.withColumn("contacts", F.collect_list("contact").over(Window.partitionBy(*alike)))
+            .select("chain", "wallet", F.col("partner").alias("lookalike"), "seen_at", "n_paid", F.inline("contacts"))
+            .where("lookalike != contact AND seen_at > known_at")
+            .select("chain", "wallet", "contact", "lookalike", "seen_at", "n_paid"))

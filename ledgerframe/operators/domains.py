transfers_with_domains: look names up by their last change

Symptom: The report moved over eight times its input between tasks.
Evidence: Over ten times sf0.1 it wrote 363 MB and read 370 MB of shuffle. It dealt all transfers out three times only to drop copies, cut 20,040 registrations into 3.8 million units, and looked every transfer up in units of eight sizes.
Fix: Drop copies where the sender's names are joined. Work out from registrations alone when an owner's smallest name changes, and carry the last change forward to the transfers of each address and day.
Effect: at 1 GB of input CPU 750 -> 375 s, shuffle 4.51 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.65 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 436 -> 361 MB; at 6 GB of input CPU 3211 -> 1192 s, shuffle 28.23 -> 11.37 GB, spill 1.03 -> 0.00 GB, read 5.21 -> 3.92 GB, longest task 88 -> 8 s, peak JVM execution memory of a task 906 -> 495 MB; with hot keys, at 1 GB of input CPU 695 -> 393 s, shuffle 4.51 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.65 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 436 -> 361 MB.

@@ -2,73 +2,98 @@
 
 A registration holds from its time until it expires, and an owner can have
 any number of them.  Comparing every transfer with every registration of its
-address would multiply the rows of busy owners.  Instead each registration
-is cut into whole days, and at its two ends into ever smaller units, down to
-microseconds where it needs them.  The smallest name of every owner and unit
-is found by an ordinary aggregation.  A moment lies in one unit of each
-size, so its names are found by equality.
+address would multiply the rows of busy owners.  Instead the times at which
+an owner's smallest name may change are worked out first, from registrations
+alone.  For that each registration is cut into units, large ones in the
+middle and ever smaller ones at its two ends, down to microseconds.  The
+smallest name of every owner and unit is found by an ordinary aggregation,
+and a time lies in one unit of each size.
+
+The name of an address at a moment is then that of its last change.  Changes
+and moments are dealt by address and day, so a busy address is spread over
+its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.codec import topic_address
 from ledgerframe.operators.transfers import filter_events
 
-#: Microseconds in the units: a day, an hour, four minutes, 15 seconds, a second and its parts.
-UNITS = (86_400_000_000, 3_600_000_000, 240_000_000, 15_000_000, 1_000_000, 10_000, 100, 1)
+#: Microseconds in the units, each four times the one before: from one to about 200 days.
+UNITS = tuple(4**k for k in range(23))
+DAY = 86_400_000_000
 
 
-def _units(start: Column, end: Column) -> Column:
-    """The fewest units that make up the time from ``start`` to ``end``, as structs of ``size`` and number ``at``."""
+def _floor(time: Column, size: Column) -> Column:
+    return time - F.pmod(time, size)
 
-    def up(t: Column, size: int) -> Column:
-        return F.ceil(t / F.lit(size).cast("decimal(12,0)")).cast("bigint")
 
-    def numbers(first: Column, last: Column) -> Column:
-        return F.when(first < last, F.sequence(first, last - 1)).otherwise(F.array().cast("array<bigint>"))
+def _units(stretches: DataFrame) -> DataFrame:
+    """The fewest units that make up the time from ``start`` to ``end`` of each row, by their ``size`` and first microsecond ``unit``."""
+    size = F.col("size")
 
-    found = []
-    for k, size in enumerate(UNITS):
-        first, last = up(start, size), F.floor(end / F.lit(size).cast("decimal(12,0)")).cast("bigint")
-        at = numbers(first, last)
-        if k:
-            above = UNITS[k - 1] // size
-            low, high = up(start, UNITS[k - 1]), F.floor(end / F.lit(UNITS[k - 1]).cast("decimal(12,0)")).cast("bigint")
-            at = F.when(low <= high, F.concat(numbers(first, low * above), numbers(high * above, last))).otherwise(at)
-        found.append(F.arrays_zip(F.array_repeat(F.lit(size), F.size(at)).alias("size"), at.alias("at")))
-    return F.concat(*found)
+    def inside(size: Column) -> tuple[Column, Column]:
+        return F.col("start") + F.pmod(-F.col("start"), size), _floor(F.col("end"), size)
+
+    def between(first: Column, end: Column) -> Column:
+        return F.when(first < end, F.sequence(first, end - size, size)).otherwise(F.array().cast("array<bigint>"))
+
+    (first, end), (larger_first, larger_end) = inside(size), inside(size * 4)
+    beside = F.concat(between(first, larger_first), between(larger_end, end))
+    units = F.when((size < UNITS[-1]) & (larger_first <= larger_end), beside).otherwise(between(first, end))
+    return stretches.withColumn("size", _sizes()).withColumn("unit", F.explode(units)).drop("start", "end")
+
+
+def _sizes() -> Column:
+    return F.explode(F.array(*map(F.lit, UNITS)).cast("array<bigint>"))
+
+
+def _changes(names: DataFrame) -> DataFrame:
+    """``address``, ``at``, ``until`` and ``domain``: the smallest of the ``names`` held from one start or end to the next, null for none."""
+    held = _units(names).groupBy("address", "size", "unit").agg(F.min("domain").alias("domain"))
+    # Spark judges the size of these rows by the registrations, not by the many units of each, and would broadcast them.
+    held = held.hint("merge")
+    times = names.select("address", F.explode(F.array("start", "end")).alias("at")).distinct()
+    found = times.withColumn("size", _sizes()).withColumn("unit", _floor(F.col("at"), F.col("size"))).join(held, ["address", "size", "unit"])
+    changes = (found.select("address", "at", "domain").unionByName(times, allowMissingColumns=True)
+               .groupBy("address", "at").agg(F.min("domain").alias("domain")))
+    return changes.withColumn("until", F.lead("at").over(Window.partitionBy("address").orderBy("at")))
 
 
 def names_at(moments: DataFrame, registrations: DataFrame, suffix: str = ".eth") -> DataFrame:
     """``address``, ``time`` and ``domain``: the smallest name, by bytes, that the address held then.
 
-    ``moments`` has distinct pairs of ``address`` and ``time``; those at which
-    nothing was held are left out.  Registrations without a name, owner, start
-    or end do not count.
+    ``moments`` has pairs of ``address`` and ``time``, which may repeat; the
+    result has each pair once.  Those at which nothing was held are left out.
+    Registrations without a name, owner, start or end do not count.
     """
-    # Registrations may run for years; only the days of the moments matter.
-    day = UNITS[0]
+    # Registrations may run for years; only the time of the moments matters.
     span = moments.agg(F.min("time").alias("first"), F.max("time").alias("last")).select(
         F.unix_micros("first").alias("first"), F.unix_micros("last").alias("last")).first()
     if span is None or span["first"] is None:
         return moments.select("address", "time", F.lit(None).cast("string").alias("domain")).limit(0)
-    low, high = span["first"] // day * day, (span["last"] // day + 1) * day
-    start, end = F.greatest(F.unix_micros("evt_block_time"), F.lit(low)), F.least(F.unix_micros("expires"), F.lit(high))
-    held = (registrations.where("name IS NOT NULL AND owner IS NOT NULL AND evt_block_time < expires")
-            .select(F.col("owner").alias("address"), F.concat("name", F.lit(suffix)).alias("domain"), start.alias("start"), end.alias("end"))
-            .where("start < end").select("address", "domain", F.inline(_units(F.col("start"), F.col("end"))))
-            .groupBy("address", "size", "at").agg(F.min("domain").alias("domain")))
-    # Spark judges the size of these rows by the registrations, not by the many units of each, and would broadcast them.
-    held = held.hint("merge")
-    owners = registrations.select(F.col("owner").alias("address")).distinct()
-    micros = F.unix_micros("time")
-    inside = F.inline(F.array(*[F.struct(F.lit(size).alias("size"), F.floor(micros / F.lit(size).cast("decimal(12,0)")).cast("bigint").alias("at"))
-                                for size in UNITS]))
-    return (moments.join(owners, "address", "left_semi").select("address", "time", inside).join(held, ["address", "size", "at"])
-            .groupBy("address", "time").agg(F.min("domain").alias("domain")))
+    first, last = F.lit(span["first"]), F.lit(span["last"])
+    # What began before or ends after that time is filled up to whole units of the largest size.
+    low, high = (F.lit((span[end] // UNITS[-1] + more) * UNITS[-1]) for end, more in (("first", 0), ("last", 1)))
+    start, end = F.unix_micros("evt_block_time"), F.unix_micros("expires")
+    names = (registrations.where("name IS NOT NULL AND owner IS NOT NULL AND evt_block_time < expires").where((start <= last) & (end > first))
+             .select(F.col("owner").alias("address"), F.concat("name", F.lit(suffix)).alias("domain"),
+                     F.when(start <= first, low).otherwise(start).alias("start"), F.when(end > last, high).otherwise(end).alias("end")))
+
+    # A name is repeated at the beginning of every day on which it is still held.
+    changes = _changes(names).where(F.col("at") <= last)
+    final = F.when(F.col("domain").isNull(), F.col("at")).otherwise(F.least(F.col("until") - 1, last))
+    days = F.sequence(_floor(F.greatest("at", first), F.lit(DAY)), _floor(final, F.lit(DAY)), F.lit(DAY))
+    known = changes.select("address", "at", F.struct("domain").alias("name"), F.explode(days).alias("day")).withColumn("at", F.greatest("at", "day"))
+    at = F.unix_micros("time")
+    asked = moments.select("address", at.alias("at"), _floor(at, F.lit(DAY)).alias("day"))
+    so_far = Window.partitionBy("address", "day").orderBy("at", F.col("name").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (known.unionByName(asked, allowMissingColumns=True).withColumn("domain", F.last("name", ignorenulls=True).over(so_far)["domain"])
+            .where("name IS NULL AND domain IS NOT NULL").select("address", "day", "at", "domain").distinct()
+            .select("address", F.timestamp_micros("at").alias("time"), "domain"))
 
 
 def transfers_with_domains(logs: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -81,10 +106,14 @@ def transfers_with_domains(logs: DataFrame, registrations: DataFrame) -> DataFra
         return F.when(F.octet_length(topic) >= 20, topic_address(topic))
 
     events = filter_events(logs).select("chain", "tx_hash", "log_index", "block_time", "contract_address",
-                                        end("topic2").alias("from"), end("topic3").alias("to")).distinct()
-    moments = events.select("block_time", F.explode(F.array("from", "to")).alias("address")).where("address IS NOT NULL")
-    names = names_at(moments.select("address", F.col("block_time").alias("time")).distinct(), registrations).hint("merge")
-    for side in ("from", "to"):
-        events = events.join(names.select(F.col("address").alias(side), F.col("time").alias("block_time"), F.col("domain").alias(f"{side}_domain")),
-                             [side, "block_time"], "left")
-    return events.select("chain", "tx_hash", "log_index", "block_time", "contract_address", "from", "to", "from_domain", "to_domain")
+                                        end("topic2").alias("from"), end("topic3").alias("to"))
+    moments = events.select(F.col("block_time").alias("time"), F.explode(F.array("from", "to")).alias("address")).where("address IS NOT NULL")
+    names = names_at(moments, registrations).hint("merge")
+
+    def with_domain(rows: DataFrame, side: str) -> DataFrame:
+        return rows.join(names.select(F.col("address").alias(side), F.col("time").alias("block_time"), F.col("domain").alias(f"{side}_domain")),
+                         [side, "block_time"], "left")
+
+    # The first join brings copies of a log together, so they are dropped after it.
+    return with_domain(with_domain(events, "from").distinct(), "to").select(
+        "chain", "tx_hash", "log_index", "block_time", "contract_address", "from", "to", "from_domain", "to_domain")
